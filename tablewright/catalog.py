@@ -112,14 +112,37 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return {r[0]: r[1] for r in rows}
 
 
-def drop_entries(spark: SparkSession, database: str, keep: set[str]) -> None:
-    """Drop catalog entries of ``database`` not named in ``keep``.
+def _plain(location: str) -> str:
+    for prefix in ("file://", "file:"):
+        if location.startswith(prefix):
+            location = location[len(prefix):]
+    return "/" + location.lstrip("/") if location.startswith("/") else location
+
+
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The storage location of a catalog table (None for a view)."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_ident(name)}").collect():
+        if row[0] == "Location":
+            return row[1]
+    return None
+
+
+def drop_entries(spark: SparkSession, database: str, keep: set[str], root: str) -> None:
+    """Drop catalog entries of ``database`` unless they are named in ``keep``
+    and stored under ``root``.
 
     Entries point at external locations, so their data stays; this only stops
-    a stale name of an earlier job from resolving.
+    a stale name of another job from resolving, while a table of this job
+    stays readable until it is rebuilt.
     """
     if not spark.catalog.databaseExists(database):
         return
+    base = _plain(root).rstrip("/") + "/"
     for table in spark.catalog.listTables(database):
-        if table.name.lower() not in keep:
+        full = f"{database}.{table.name}"
+        if table.tableType == "VIEW" or table.isTemporary:
+            continue
+        location = table_location(spark, full)
+        mine = location is not None and _plain(location).startswith(base)
+        if table.name.lower() not in keep or not mine:
             spark.sql(f"DROP TABLE IF EXISTS {_ident(database)}.`{table.name}`")

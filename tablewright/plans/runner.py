@@ -35,7 +35,7 @@ from .. import catalog
 from ..functions.registry import FunctionRegistry, default_registry
 from ..operators import history as hist
 from ..operators import quality as q
-from ..streaming.sinks import AppendSink, HistorySink, QualityLog
+from ..streaming.sinks import AppendSink, HistorySink, QualityLog, SnapshotSink
 from . import specs as S
 from .sql_text import fill_sql
 
@@ -116,21 +116,18 @@ class Pipeline:
     # declaration -------------------------------------------------------
 
     def _declare(self, entry: dict) -> None:
-        key = entry["target_table_name"].lower()
-        if key in self._names:
-            raise S.SpecError(f"table {entry['target_table_name']!r} is declared twice")
-        self._names.add(key)
+        names = [entry["target_table_name"]]
+        if entry.get("quarantine_table"):
+            names.append(entry["quarantine_table"])
+        for name in names:
+            if name.lower() in self._names:
+                raise S.SpecError(f"table {name!r} is declared twice; a table has one writer")
+        self._names.update(n.lower() for n in names)
         self._entries.append(entry)
 
     def add(self, spec: Mapping) -> Pipeline:
         """Declare one table from a spec dict (templates are resolved now)."""
-        flat = S.normalize(spec, self.templates)
-        if flat.get("quarantine_table"):
-            qkey = flat["quarantine_table"].lower()
-            if qkey in self._names:
-                raise S.SpecError(f"table {flat['quarantine_table']!r} is declared twice")
-            self._names.add(qkey)
-        self._declare(flat)
+        self._declare(S.normalize(spec, self.templates))
         return self
 
     def extend(self, spec_list: Iterable[Mapping]) -> Pipeline:
@@ -158,10 +155,19 @@ class Pipeline:
         comment: str = "",
         rules: q.RuleSet | None = None,
         quality: str | None = None,
+        output_mode: str = "append",
+        finalize: Callable[[DataFrame], DataFrame] | None = None,
+        quarantine_table: str | None = None,
+        delivery_column: str | None = None,
     ) -> Pipeline:
         """Declare a table built by ``build(context)`` and stored: a stream
         becomes an append table, a batch result a materialized table.  Storing
-        a generated stream once gives every reader the same rows."""
+        a generated stream once gives every reader the same rows.
+
+        A streaming aggregation without a watermark uses
+        ``output_mode="complete"``: Spark keeps its state in the checkpoint
+        and the table holds the current result, optionally passed through
+        ``finalize``."""
         rules = rules or q.RuleSet()
         self._declare(
             {
@@ -169,6 +175,10 @@ class Pipeline:
                 "target_table_name": name,
                 "_build": build,
                 "comment": comment,
+                "output_mode": output_mode,
+                "_finalize": finalize,
+                **({"quarantine_table": quarantine_table} if quarantine_table else {}),
+                **({"delivery_column": delivery_column} if delivery_column else {}),
                 "expect_all_criteria": dict(rules.warn),
                 "expect_all_or_drop": dict(rules.drop),
                 "expect_all_or_fail": dict(rules.fail),
@@ -264,7 +274,7 @@ class Pipeline:
         self.log = QualityLog(self.spark, self.log_path, run_id)
         self._built = {}
         catalog.ensure_database(self.spark, catalog.LIVE)
-        catalog.drop_entries(self.spark, catalog.LIVE, self._names)
+        catalog.drop_entries(self.spark, catalog.LIVE, self._names, self.root)
         for entry in self._entries:
             name = entry["target_table_name"]
             try:
@@ -315,11 +325,38 @@ class Pipeline:
         return self.read_stream(source)
 
     def _write(self, entry: Mapping, df: DataFrame) -> None:
-        if df.isStreaming:
+        if df.isStreaming and entry.get("output_mode", "append") == "complete":
+            self._write_snapshot(entry, df)
+        elif df.isStreaming:
             self._write_append(entry, df)
         else:
             self._write_materialized(entry, df)
 
+    def _write_snapshot(self, entry: Mapping, stream: DataFrame) -> None:
+        name = entry["target_table_name"]
+        if q.RuleSet.from_spec(entry):
+            raise S.SpecError(f"table {name!r}: rules apply to rows, not to a complete aggregate result")
+
+        def publish(result: DataFrame, version: str) -> None:
+            catalog.publish(
+                self.spark,
+                f"{catalog.LIVE}.{name}",
+                result.schema,
+                version,
+                comment=entry.get("comment", ""),
+                properties=self._properties(entry),
+            )
+            self._built[name.lower()] = TableState(name, "materialized", version, result.schema)
+
+        sink = SnapshotSink(
+            self.spark, name, self.table_path(name), self.checkpoint_path(name), publish, entry.get("_finalize")
+        )
+        sink.run(stream)
+        if name.lower() not in self._built:
+            if not self.spark.catalog.tableExists(f"{catalog.LIVE}.{name}"):
+                raise S.SpecError(f"table {name!r} has no result yet: its stream delivered no batch")
+            self._built[name.lower()] = TableState(name, "materialized", None, self.spark.table(f"{catalog.LIVE}.{name}").schema)
+
     def _write_append(self, entry: Mapping, stream: DataFrame) -> None:
         name = entry["target_table_name"]
         path = self.table_path(name)
@@ -343,6 +380,7 @@ class Pipeline:
             delivery_column=entry.get("delivery_column"),
             quarantine_path=quarantine_path,
         )
+        self._built[name.lower()] = TableState(name, "append", path, schema)
         try:
             sink.run(stream)
         finally:
@@ -357,7 +395,6 @@ class Pipeline:
                     properties={"quality": "quarantine"},
                 )
                 self._built[quarantine_name.lower()] = TableState(quarantine_name, "append", quarantine_path, qschema)
-        self._built[name.lower()] = TableState(name, "append", path, schema)
 
     def _write_history(self, entry: Mapping, stream: DataFrame) -> None:
         name = entry["target_table_name"]
@@ -387,11 +424,11 @@ class Pipeline:
             comment=entry.get("comment", ""),
             properties=self._properties(entry),
         )
+        self._built[name.lower()] = TableState(name, "history", path, schema)
         try:
             sink.run(stream)
         finally:
             self.spark.catalog.refreshTable(f"{catalog.LIVE}.{name}")
-        self._built[name.lower()] = TableState(name, "history", path, schema)
 
     def _write_materialized(self, entry: Mapping, df: DataFrame) -> None:
         name = entry["target_table_name"]

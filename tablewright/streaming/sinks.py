@@ -78,7 +78,13 @@ class QualityLog:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
 
 
-def run_triggered(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
+def run_triggered(
+    stream: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    name: str,
+    output_mode: str = "append",
+) -> None:
     """Run ``process`` over every micro-batch available now, then stop.
 
     An exception raised by ``process`` is re-raised here unchanged.
@@ -94,6 +100,7 @@ def run_triggered(stream: DataFrame, process: Callable[[DataFrame, int], None],
 
     query = (
         stream.writeStream.foreachBatch(guarded)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .queryName(f"{name}_{uuid.uuid4().hex[:8]}")
         .trigger(availableNow=True)
@@ -189,6 +196,41 @@ class AppendSink:
             raise q.ExpectationFailed(self.table, bad_rule, f"first broken at {column} = {first_bad}")
 
 
+class SnapshotSink:
+    """Stores the complete result of a streaming aggregation.
+
+    The query runs in ``complete`` output mode, so Spark keeps the aggregation
+    state in the checkpoint and hands over the whole current result each
+    micro-batch.  Each result (optionally passed through ``finalize``) is
+    written to a fresh version folder and published only when complete.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        table: str,
+        path: str,
+        checkpoint: str,
+        publish: Callable[[DataFrame, str], None],
+        finalize: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self.spark = spark
+        self.table = table
+        self.path = path
+        self.checkpoint = checkpoint
+        self.publish = publish
+        self.finalize = finalize
+
+    def run(self, stream: DataFrame) -> None:
+        run_triggered(stream, self.process, self.checkpoint, self.table, output_mode="complete")
+
+    def process(self, df: DataFrame, batch_id: int) -> None:
+        out = self.finalize(df) if self.finalize is not None else df
+        version = f"{self.path}/v-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        out.write.mode("errorifexists").parquet(version)
+        self.publish(out, version)
+
+
 class HistorySink:
     """Keeps a type-2 history table up to date from a change stream.
 
