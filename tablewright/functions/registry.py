@@ -13,12 +13,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from ..plans.specs import SpecError
 
-class UnknownFunction(KeyError):
+
+class UnknownFunction(SpecError):
     """A spec names a function that is not registered."""
 
-    def __str__(self) -> str:
-        return f"no table function is registered as {self.args[0]!r}"
+    def __init__(self, name: str):
+        self.name = name
+        super().__init__(f"no table function is registered as {name!r}")
 
 
 class FunctionRegistry:
