@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 LIVE = "live"
 
+# Locations this process published, by lower-case qualified name.
+_published: dict[str, str] = {}
+
 
 def split_name(name: str) -> tuple[str | None, str]:
     """Split ``db.table`` into its parts; a bare name has no database."""
@@ -81,6 +84,7 @@ def publish(
         props = ", ".join(f"{_quote(k)} = {_quote(str(v))}" for k, v in properties.items())
         spark.sql(f"ALTER TABLE {ident} SET TBLPROPERTIES ({props})")
     spark.catalog.refreshTable(name)
+    _published[name.lower()] = location
 
 
 def register_landed(spark: SparkSession, name: str, directory: str, file_name: str) -> None:
@@ -133,16 +137,22 @@ def drop_entries(spark: SparkSession, database: str, keep: set[str], root: str)
 
     Entries point at external locations, so their data stays; this only stops
     a stale name of another job from resolving, while a table of this job
-    stays readable until it is rebuilt.
+    stays readable until it is rebuilt.  Locations this process published are
+    remembered, so only entries of unknown origin need a catalog lookup.
     """
     if not spark.catalog.databaseExists(database):
         return
     base = _plain(root).rstrip("/") + "/"
-    for table in spark.catalog.listTables(database):
-        full = f"{database}.{table.name}"
-        if table.tableType == "VIEW" or table.isTemporary:
+    for row in spark.sql(f"SHOW TABLES IN {_ident(database)}").collect():
+        if row.isTemporary:
             continue
-        location = table_location(spark, full)
-        mine = location is not None and _plain(location).startswith(base)
-        if table.name.lower() not in keep or not mine:
-            spark.sql(f"DROP TABLE IF EXISTS {_ident(database)}.`{table.name}`")
+        name = row.tableName
+        full = f"{database}.{name}".lower()
+        if name.lower() in keep:
+            location = _published.get(full)
+            if location is None:
+                location = table_location(spark, full)
+            if location is not None and _plain(location).startswith(base):
+                continue
+        spark.sql(f"DROP TABLE IF EXISTS {_ident(database)}.`{name}`")
+        _published.pop(full, None)

@@ -258,6 +258,7 @@ class Pipeline:
             raise S.SpecError(
                 f"table {state.name!r} is a {state.kind} table and is rewritten on refresh; it cannot feed a stream"
             )
+        self._prepare_folder(state.path, state.schema)
         return (
             self.spark.readStream.schema(state.schema)
             .option("recursiveFileLookup", "true")
@@ -275,18 +276,21 @@ class Pipeline:
         self._built = {}
         catalog.ensure_database(self.spark, catalog.LIVE)
         catalog.drop_entries(self.spark, catalog.LIVE, self._names, self.root)
-        for entry in self._entries:
-            name = entry["target_table_name"]
-            try:
-                self._build(entry)
-            except BaseException as error:
-                self.report.status[name] = "failed"
-                failure = q.failure_from(error)
-                if failure is None and not isinstance(error, S.SpecError):
-                    failure = TableError(name, error)
-                self.report.error = failure or error
-                raise (failure or error) from error
-            self.report.status[name] = "done"
+        try:
+            for entry in self._entries:
+                name = entry["target_table_name"]
+                try:
+                    self._build(entry)
+                except BaseException as error:
+                    self.report.status[name] = "failed"
+                    failure = q.failure_from(error)
+                    if failure is None and not isinstance(error, S.SpecError):
+                        failure = TableError(name, error)
+                    self.report.error = failure or error
+                    raise (failure or error) from error
+                self.report.status[name] = "done"
+        finally:
+            self.log.flush()
         return self.report
 
     def _properties(self, entry: Mapping) -> dict[str, str]:
@@ -362,12 +366,10 @@ class Pipeline:
         path = self.table_path(name)
         rules = q.RuleSet.from_spec(entry)
         schema = stream.schema
-        self._prepare_folder(path, schema)
         quarantine_name = entry.get("quarantine_table")
         quarantine_path = self.table_path(quarantine_name) if quarantine_name else None
         if quarantine_path:
             qschema = q.quarantine(self.spark.createDataFrame([], schema), rules.drop).schema
-            self._prepare_folder(quarantine_path, qschema)
         comment = entry.get("comment", "")
         catalog.publish(self.spark, f"{catalog.LIVE}.{name}", schema, path, comment=comment, properties=self._properties(entry))
         sink = AppendSink(
@@ -415,7 +417,6 @@ class Pipeline:
         )
         hist.check_input(stream.columns, keys, sequence)
         schema = sink.history_schema(stream.schema)
-        self._prepare_folder(sink.history_path, schema)
         catalog.publish(
             self.spark,
             f"{catalog.LIVE}.{name}",
@@ -450,8 +451,8 @@ class Pipeline:
         self._built[name.lower()] = TableState(name, "materialized", version, out.schema)
 
     def _prepare_folder(self, path: str, schema: StructType) -> None:
-        """Create a table folder holding only a hidden, empty schema file, so
-        the table is readable (and empty) before its first batch lands."""
+        """Make sure a table folder exists (holding a hidden, empty schema
+        file) so a stream can start on it before its first batch lands."""
         self.spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(f"{path}/_schema")
 
     # results -----------------------------------------------------------

@@ -44,20 +44,29 @@ def batch_folder(path: str, batch_id: int) -> str:
 
 class QualityLog:
     """Append-only log of rule counts, one row per table, rule and batch (or
-    delivery), stored as Parquet."""
+    delivery), stored as Parquet.
+
+    Per-batch counts observed on the driver are a handful of numbers; they are
+    buffered and written in one small file when the run ends (``flush``).
+    Per-delivery counts are DataFrames and are written as they come.
+    """
 
     def __init__(self, spark: SparkSession, path: str, run_id: str):
         self.spark = spark
         self.path = path
         self.run_id = run_id
+        self._pending: list[tuple] = []
 
     def append_rows(self, rows: Sequence[dict], batch_id: int | None = None) -> None:
-        if not rows:
-            return
-        records = [
+        self._pending.extend(
             (self.run_id, r["table_name"], r["rule"], r["mode"], batch_id, None, r["passed"], r["failed"])
             for r in rows
-        ]
+        )
+
+    def flush(self) -> None:
+        if not self._pending:
+            return
+        records, self._pending = self._pending, []
         self.spark.createDataFrame(records, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     def append_frame(self, df: DataFrame, batch_id: int, delivery: str) -> None:
@@ -236,8 +245,8 @@ class HistorySink:
 
     Storage, under the table folder:
 
-    * ``changes/_bucket=b/``: accepted changes, collapsed per delivery to one
-      row per ``(key, sequence)``, partitioned by a hash bucket of the key;
+    * ``changes/_bucket=b/``: accepted changes as delivered, partitioned by a
+      hash bucket of the key;
     * ``history/_bucket=b/``: the versions of the keys in bucket ``b``.
 
     Each micro-batch appends its changes, then rebuilds the history of the
@@ -289,22 +298,24 @@ class HistorySink:
             [*source_schema.fields, T.StructField(hist.VALID_FROM, seq_type), T.StructField(hist.VALID_TO, seq_type)]
         )
 
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
     def process(self, df: DataFrame, batch_id: int) -> None:
         null_seq = F.lit(f"history table '{self.table}': sequence column '{self.sequence}' is NULL")
         checked = df.where(F.when(F.col(self.sequence).isNull(), F.raise_error(null_seq)).otherwise(F.lit(True)))
         observation = Observation(f"rules_{uuid.uuid4().hex}") if self.rules else None
         accepted = q.enforce(checked, self.table, self.rules, observation)
-        versions = hist.collapse_versions(accepted, self.keys, self.sequence).withColumn(
-            self.BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        # Accepted changes are stored as they come: no shuffle at ingest.  The
+        # rebuild collapses ties and repeats with map-side partial aggregation.
+        accepted.withColumn(self.BUCKET, self._bucket()).write.mode("append").partitionBy(self.BUCKET).parquet(
+            self.changes_path
         )
-        versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            versions.write.mode("append").partitionBy(self.BUCKET).parquet(self.changes_path)
-            touched = [r[0] for r in versions.select(self.BUCKET).distinct().collect()]
-        finally:
-            versions.unpersist()
         if self.log is not None and observation is not None:
             self.log.append_rows(q.observed_metrics(self.table, self.rules, observation.get), batch_id)
+        # Buckets of this delivery (a superset when rules dropped rows): at
+        # most ``buckets`` integers, from a rescan of the key columns only.
+        touched = [r[0] for r in df.select(self._bucket().alias("b")).distinct().collect()]
         if not touched:
             return
         stored = (
