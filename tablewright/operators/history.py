@@ -210,3 +210,45 @@ def integrity_violations(history: DataFrame, keys: Sequence[str] = ("id",), *, s
     )
     bad = h.where(F.col(VALID_TO) <= F.col(VALID_FROM)).select(*keys, VALID_FROM, F.lit("bad_interval").alias("problem"))
     return no_open.unionByName(many_open).unionByName(dup).unionByName(gaps).unionByName(bad)
+
+
+def with_prior_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    out: str,
+    *,
+    slices: int = DEFAULT_SLICES,
+) -> DataFrame:
+    """Add column ``out``: the greatest ``value`` among rows of the same key
+    with a smaller ``order`` (NULL when there is none).  Rows must be distinct
+    on ``(keys, order)``.
+
+    Skew-safe like :func:`with_next`: a running maximum within
+    ``(key, slice)`` windows, combined with the running maximum of earlier
+    slices from one summary row per ``(key, slice)``.
+    """
+    ordinal = _ordinal(df.schema[order].dataType, F.col(order))
+    base = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+    if ordinal is None:
+        base = base.withColumn(_SLICE, F.lit(0).cast("long"))
+    else:
+        row = df.agg(F.min(ordinal), F.max(ordinal)).first()
+        lo, hi = (row[0], row[1]) if row is not None and row[0] is not None else (0, 0)
+        width = max(1, math.ceil((hi - lo + 1) / max(1, slices)))
+        base = base.withColumn(_SLICE, F.floor((ordinal - F.lit(lo)) / F.lit(width)).cast("long"))
+    earlier = Window.partitionBy(_KEY, _SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = base.withColumn("_prior_in", F.max(value).over(earlier))
+    before = Window.partitionBy(_KEY).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    summary = (
+        base.groupBy(_KEY, _SLICE)
+        .agg(F.max(value).alias("_slice_max"))
+        .withColumn("_prior_slices", F.max("_slice_max").over(before))
+        .select(_KEY, _SLICE, "_prior_slices")
+    )
+    joined = within.join(summary, [_KEY, _SLICE], "left")
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        F.greatest(F.col("_prior_in"), F.col("_prior_slices")).alias(out),
+    )

@@ -173,3 +173,19 @@ def test_random_shuffles_of_a_larger_feed(spark, root, small):
         p.add({"parent_template": "upsert_template", "target_table_name": "h", "source_table_name": "changes"})
         p.run()
     assert as_rows(p.read("h")) == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.integers(0, 200), st.integers(-5, 5)), min_size=1, max_size=50),
+    st.integers(1, 7),
+)
+def test_sliced_prior_max_equals_plain_window(spark, triples, slices):
+    seen = {}
+    for k, s, v in triples:
+        seen[(k, s)] = v
+    df = spark.createDataFrame([(k, s, v) for (k, s), v in seen.items()], "k INT, s BIGINT, v INT")
+    got = sorted(map(tuple, hist.with_prior_max(df, ["k"], "s", "v", "p", slices=slices).collect()), key=str)
+    w = Window.partitionBy("k").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    want = sorted(map(tuple, df.withColumn("p", F.max("v").over(w)).collect()), key=str)
+    assert got == want
