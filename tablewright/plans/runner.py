@@ -27,6 +27,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,12 +36,13 @@ from .. import catalog
 from ..functions.registry import FunctionRegistry, default_registry
 from ..operators import history as hist
 from ..operators import quality as q
-from ..streaming.sinks import AppendSink, HistorySink, QualityLog, SnapshotSink
+from ..streaming.sinks import LOG_SCHEMA, AppendSink, HistorySink, QualityLog, SnapshotSink
 from . import specs as S
 from .sql_text import fill_sql
 
 FUNCTION = "FUNCTION"
 SOURCE = "SOURCE"
+QUALITY_LOG_TABLE = "quality_log"
 
 
 class TableError(RuntimeError):
@@ -204,8 +206,15 @@ class Pipeline:
         return f"{self.root}/quality_log"
 
     def quality_log(self, *, this_run: bool = False) -> DataFrame:
-        """Rule counts logged by runs of this pipeline (all runs, or the last)."""
-        df = QualityLog(self.spark, self.log_path, "").read()
+        """Rule counts logged by runs of this pipeline (all runs, or the last):
+        ``run_id, table_name, rule, mode, batch_id, delivery, passed,
+        failed``.  Also readable as table ``live.quality_log``."""
+        log = QualityLog(self.spark, self.log_path, "")
+        try:
+            df = log.read()
+            df.schema
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
         if this_run and self.report is not None:
             df = df.where(F.col("run_id") == self.report.run_id)
         return df
@@ -275,7 +284,7 @@ class Pipeline:
         self.log = QualityLog(self.spark, self.log_path, run_id)
         self._built = {}
         catalog.ensure_database(self.spark, catalog.LIVE)
-        catalog.drop_entries(self.spark, catalog.LIVE, self._names, self.root)
+        catalog.drop_entries(self.spark, catalog.LIVE, self._names | {QUALITY_LOG_TABLE}, self.root)
         try:
             for entry in self._entries:
                 name = entry["target_table_name"]
@@ -290,9 +299,22 @@ class Pipeline:
                     raise (failure or error) from error
                 self.report.status[name] = "done"
         finally:
-            self.log.flush()
+            if self.log.flush():
+                self._publish_log()
         return self.report
 
+    def _publish_log(self) -> None:
+        if QUALITY_LOG_TABLE in self._names:
+            return
+        catalog.publish(
+            self.spark,
+            f"{catalog.LIVE}.{QUALITY_LOG_TABLE}",
+            self.spark.createDataFrame([], LOG_SCHEMA).schema,
+            self.log_path,
+            comment="rule counts of every run",
+            properties={"quality": "log"},
+        )
+
     def _properties(self, entry: Mapping) -> dict[str, str]:
         props = {"quality": entry.get("quality", self.quality)}
         props.update({str(k): str(v) for k, v in (entry.get("table_properties") or {}).items()})

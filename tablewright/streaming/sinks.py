@@ -56,6 +56,7 @@ class QualityLog:
         self.path = path
         self.run_id = run_id
         self._pending: list[tuple] = []
+        self._written = False
 
     def append_rows(self, rows: Sequence[dict], batch_id: int | None = None) -> None:
         self._pending.extend(
@@ -63,11 +64,13 @@ class QualityLog:
             for r in rows
         )
 
-    def flush(self) -> None:
-        if not self._pending:
-            return
-        records, self._pending = self._pending, []
-        self.spark.createDataFrame(records, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+    def flush(self) -> bool:
+        """Write the buffered rows; True when the log has any rows."""
+        if self._pending:
+            records, self._pending = self._pending, []
+            self.spark.createDataFrame(records, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+            self._written = True
+        return self._written
 
     def append_frame(self, df: DataFrame, batch_id: int, delivery: str) -> None:
         """Append per-delivery counts from :func:`quality.metrics_by`."""
@@ -82,6 +85,7 @@ class QualityLog:
             F.col("failed").cast("bigint"),
         )
         out.write.mode("append").parquet(self.path)
+        self._written = True
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
