@@ -61,9 +61,13 @@ def collapse_versions(df: DataFrame, keys: Sequence[str], sequence: str) -> Data
 
 
 def _ordinal(dtype: T.DataType, column: Column) -> Column | None:
-    """An integer that orders like ``column``, or None when there is none."""
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(column.cast("timestamp")) if isinstance(dtype, T.TimestampNTZType) else F.unix_micros(column)
+    """An integer that never decreases as ``column`` grows (it may tie), or
+    None when there is none.  Slices only need that, so a timestamp without
+    time zone uses its date part, which needs no session time zone."""
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(column)
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.unix_date(F.to_date(column)).cast("long")
     if isinstance(dtype, T.DateType):
         return F.unix_date(column).cast("long")
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):

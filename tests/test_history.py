@@ -189,3 +189,18 @@ def test_sliced_prior_max_equals_plain_window(spark, triples, slices):
     w = Window.partitionBy("k").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     want = sorted(map(tuple, df.withColumn("p", F.max("v").over(w)).collect()), key=str)
     assert got == want
+
+
+def test_history_on_timestamp_without_time_zone(spark):
+    import datetime as dt
+
+    base = dt.datetime(2026, 3, 8, 1, 30)
+    rows_ = [(1, i, base + dt.timedelta(minutes=37 * i)) for i in range(40)] + [(None, 1, base)]
+    df = spark.createDataFrame(rows_, "id INT, value INT, ingesttime TIMESTAMP_NTZ")
+    got = sorted(map(tuple, hist.build_history(df, slices=5).select("id", "value", "valid_to").collect()), key=str)
+    w = Window.partitionBy("id").orderBy("ingesttime")
+    want = sorted(
+        map(tuple, df.withColumn("valid_to", F.lead("ingesttime").over(w)).select("id", "value", "valid_to").collect()),
+        key=str,
+    )
+    assert got == want
