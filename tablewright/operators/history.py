@@ -12,9 +12,9 @@ replays.
 Skew: one key may carry a large share of all changes.  Ties are collapsed with
 a grouped ``max`` that Spark pre-aggregates on the map side, so a hot key's
 repeats never cross the shuffle.  The "next sequence of the same key" is then
-computed in two levels: within ``(key, slice)``, where a slice is one of a fixed
-number of equal ranges of the sequence, and across slices from one summary row
-per ``(key, slice)``.  No task ever holds a whole key's history.
+computed per ``(key, slice)``, where a slice is one of a fixed number of equal
+ranges of the sequence; one summary row per ``(key, slice)`` links each slice
+to the key's next one.  No task ever holds a whole key's history.
 """
 
 from __future__ import annotations
@@ -29,8 +29,11 @@ from pyspark.sql import types as T
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 DEFAULT_SLICES = 1024
+# A key with more rows than this is split into slices; others keep one window.
+DEFAULT_HEAVY_ROWS = 1_000_000
+# At most this many heavy keys are listed; beyond it every key is sliced.
+MAX_HEAVY_KEYS = 10_000
 
-_KEY = "_hk"
 _SLICE = "_hs"
 _IK = "_ik"
 
@@ -75,6 +78,68 @@ def _ordinal(dtype: T.DataType, column: Column) -> Column | None:
     return None
 
 
+def _slice(df: DataFrame, order: str, slices: int, bounds: tuple[int, int] | None) -> Column:
+    """Slice number of each row: one of ``slices`` equal ranges of the
+    ordinal of ``order`` (a single slice when it has no ordinal)."""
+    ordinal = _ordinal(df.schema[order].dataType, F.col(order))
+    if ordinal is None:
+        return F.lit(0).cast("long")
+    if bounds is None:
+        row = df.agg(F.min(ordinal), F.max(ordinal)).first()
+        bounds = (row[0], row[1]) if row is not None and row[0] is not None else (0, 0)
+    lo, hi = bounds
+    width = max(1, math.ceil((hi - lo + 1) / max(1, slices)))
+    return F.floor((ordinal - F.lit(lo)) / F.lit(width)).cast("long")
+
+
+def _markers(df: DataFrame, keys: Sequence[str], values: dict[str, Column]) -> list[Column]:
+    """Columns that shape a marker row like a row of ``df``: the ``keys``
+    as they are, ``values`` where given, NULL elsewhere."""
+    cols = []
+    for f in df.schema.fields:
+        if f.name in values:
+            cols.append(values[f.name].cast(f.dataType).alias(f.name))
+        elif f.name in keys:
+            cols.append(F.col(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return cols
+
+
+def heavy_keys(source: DataFrame, keys: Sequence[str], threshold: int, limit: int = MAX_HEAVY_KEYS) -> DataFrame | None:
+    """Keys with more than ``threshold`` rows in ``source``, as a small
+    DataFrame of key columns, or None when there are more than ``limit`` of
+    them.  One grouped count with map-side partial aggregation; at most
+    ``limit + 1`` keys reach the driver, so the result has a proven size
+    bound and may be broadcast."""
+    keys = list(keys)
+    heavy = (
+        source.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > F.lit(threshold))
+        .select(*keys)
+    )
+    found = heavy.limit(limit + 1).collect()
+    if len(found) > limit:
+        return None
+    schema = T.StructType([source.schema[k] for k in keys])
+    return source.sparkSession.createDataFrame(found, schema)
+
+
+def _mark_heavy(df: DataFrame, keys: Sequence[str], heavy: DataFrame | None) -> DataFrame:
+    """Add boolean ``_heavy``: the row's key is in ``heavy`` (every key when
+    ``heavy`` is None).  A NULL key matches a NULL in ``heavy``."""
+    if heavy is None:
+        return df.withColumn("_heavy", F.lit(True))
+    flagged = heavy.select(*[F.col(k).alias(f"_hk_{i}") for i, k in enumerate(keys)]).withColumn("_heavy", F.lit(True))
+    cond = None
+    for i, k in enumerate(keys):
+        term = df[k].eqNullSafe(flagged[f"_hk_{i}"])
+        cond = term if cond is None else cond & term
+    joined = df.join(F.broadcast(flagged), cond, "left")
+    return joined.select(*[df[c] for c in df.columns], F.coalesce(flagged["_heavy"], F.lit(False)).alias("_heavy"))
+
+
 def with_next(
     df: DataFrame,
     keys: Sequence[str],
@@ -83,43 +148,38 @@ def with_next(
     *,
     slices: int = DEFAULT_SLICES,
     bounds: tuple[int, int] | None = None,
+    heavy_rows: int = DEFAULT_HEAVY_ROWS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Add column ``out``: the next greater value of ``order`` among rows of
     the same key (NULL for the last).  Rows must be distinct on
-    ``(keys, order)``.
+    ``(keys, order)``; a NULL key is one key.
 
     Equivalent to ``lead(order) OVER (PARTITION BY keys ORDER BY order)`` but
-    skew-safe: the lead runs within ``(key, slice)`` windows and the last row of
-    a slice takes the first value of the key's next non-empty slice, found from
-    one summary row per ``(key, slice)``.  ``bounds`` are the smallest and
-    greatest ordinal of ``order``; when omitted they are computed with one small
-    aggregation.
+    skew-safe.  Keys with more than ``heavy_rows`` rows (counted in
+    ``counted``, default ``df``) are split into ``slices`` equal ranges of
+    ``order`` and windowed per ``(key, slice)``; one summary row per slice
+    finds the first value of the key's next non-empty slice and is added back
+    to its slice as a marker row sorting after the slice's own rows, so one
+    ``lead`` gives every row its answer.  Other keys keep one window each.
+    ``heavy_rows=0`` slices every key.
     """
-    dtype = df.schema[order].dataType
-    ordinal = _ordinal(dtype, F.col(order))
-    base = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
-    if ordinal is None:
-        base = base.withColumn(_SLICE, F.lit(0).cast("long"))
-    else:
-        if bounds is None:
-            row = df.agg(F.min(ordinal), F.max(ordinal)).first()
-            bounds = (row[0], row[1]) if row is not None and row[0] is not None else (0, 0)
-        lo, hi = bounds
-        width = max(1, math.ceil((hi - lo + 1) / max(1, slices)))
-        base = base.withColumn(_SLICE, F.floor((ordinal - F.lit(lo)) / F.lit(width)).cast("long"))
-    within = Window.partitionBy(_KEY, _SLICE).orderBy(order)
-    led = base.withColumn("_next_in", F.lead(order).over(within))
-    starts = (
-        base.groupBy(_KEY, _SLICE)
-        .agg(F.min(order).alias("_start"))
-        .withColumn("_next_start", F.lead("_start").over(Window.partitionBy(_KEY).orderBy(_SLICE)))
-        .select(_KEY, _SLICE, "_next_start")
-    )
-    joined = led.join(starts, [_KEY, _SLICE], "left")
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        F.coalesce(F.col("_next_in"), F.col("_next_start")).alias(out),
+    keys = list(keys)
+    heavy = heavy_keys(counted if counted is not None else df, keys, heavy_rows) if heavy_rows > 0 else None
+    if heavy is not None and heavy.isEmpty():
+        return df.withColumn(out, F.lead(order).over(Window.partitionBy(*keys).orderBy(order)))
+    base = _mark_heavy(df, keys, heavy)
+    slice_of = _slice(base.where("_heavy") if heavy is not None else base, order, slices, bounds)
+    base = base.withColumn(_SLICE, F.when(F.col("_heavy"), slice_of).otherwise(F.lit(0).cast("long")))
+    base = base.withColumn("_marker", F.lit(False))
+    starts = base.where("_heavy").groupBy(*keys, _SLICE).agg(F.min(order).alias("_start"))
+    following = starts.withColumn("_next_start", F.lead("_start").over(Window.partitionBy(*keys).orderBy(_SLICE)))
+    markers = following.where(F.col("_next_start").isNotNull()).select(
+        *_markers(base, keys + [_SLICE], {order: F.col("_next_start"), "_marker": F.lit(True), "_heavy": F.lit(True)})
     )
+    within = Window.partitionBy(*keys, _SLICE).orderBy(order)
+    led = base.unionByName(markers).withColumn(out, F.lead(order).over(within))
+    return led.where(~F.col("_marker")).select(*[F.col(c) for c in df.columns], F.col(out))
 
 
 def build_history(
@@ -128,6 +188,7 @@ def build_history(
     sequence: str = "ingesttime",
     *,
     slices: int = DEFAULT_SLICES,
+    heavy_rows: int = DEFAULT_HEAVY_ROWS,
 ) -> DataFrame:
     """Type-2 history of ``changes``: its columns plus ``valid_from`` and
     ``valid_to``, one row per distinct ``(keys, sequence)``.
@@ -142,13 +203,8 @@ def build_history(
             F.lit(True)
         )
     )
-    ordinal = _ordinal(changes.schema[sequence].dataType, F.col(sequence))
-    bounds = None
-    if ordinal is not None:
-        row = changes.agg(F.min(ordinal), F.max(ordinal)).first()
-        bounds = (row[0], row[1]) if row is not None and row[0] is not None else (0, 0)
     versions = collapse_versions(checked, keys, sequence)
-    nexted = with_next(versions, keys, sequence, VALID_TO, slices=slices, bounds=bounds)
+    nexted = with_next(versions, keys, sequence, VALID_TO, slices=slices, heavy_rows=heavy_rows, counted=changes)
     return nexted.select(
         *[F.col(c) for c in changes.columns],
         F.col(sequence).alias(VALID_FROM),
@@ -224,35 +280,40 @@ def with_prior_max(
     out: str,
     *,
     slices: int = DEFAULT_SLICES,
+    heavy_rows: int = DEFAULT_HEAVY_ROWS,
 ) -> DataFrame:
     """Add column ``out``: the greatest ``value`` among rows of the same key
     with a smaller ``order`` (NULL when there is none).  Rows must be distinct
-    on ``(keys, order)``.
+    on ``(keys, order)``; a NULL key is one key.
 
-    Skew-safe like :func:`with_next`: a running maximum within
-    ``(key, slice)`` windows, combined with the running maximum of earlier
-    slices from one summary row per ``(key, slice)``.
+    Skew-safe like :func:`with_next`: heavy keys get a running maximum per
+    ``(key, slice)``, where each slice first receives a marker row holding the
+    maximum of the key's earlier slices.
     """
-    ordinal = _ordinal(df.schema[order].dataType, F.col(order))
-    base = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
-    if ordinal is None:
-        base = base.withColumn(_SLICE, F.lit(0).cast("long"))
-    else:
-        row = df.agg(F.min(ordinal), F.max(ordinal)).first()
-        lo, hi = (row[0], row[1]) if row is not None and row[0] is not None else (0, 0)
-        width = max(1, math.ceil((hi - lo + 1) / max(1, slices)))
-        base = base.withColumn(_SLICE, F.floor((ordinal - F.lit(lo)) / F.lit(width)).cast("long"))
-    earlier = Window.partitionBy(_KEY, _SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    within = base.withColumn("_prior_in", F.max(value).over(earlier))
-    before = Window.partitionBy(_KEY).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    keys = list(keys)
+    heavy = heavy_keys(df, keys, heavy_rows) if heavy_rows > 0 else None
+    if heavy is not None and heavy.isEmpty():
+        plain = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.max(value).over(plain))
+    base = _mark_heavy(df, keys, heavy)
+    slice_of = _slice(base.where("_heavy") if heavy is not None else base, order, slices, None)
+    base = base.withColumn(_SLICE, F.when(F.col("_heavy"), slice_of).otherwise(F.lit(0).cast("long")))
+    base = base.withColumn("_marker", F.lit(False))
+    before = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     summary = (
-        base.groupBy(_KEY, _SLICE)
+        base.where("_heavy")
+        .groupBy(*keys, _SLICE)
         .agg(F.max(value).alias("_slice_max"))
         .withColumn("_prior_slices", F.max("_slice_max").over(before))
-        .select(_KEY, _SLICE, "_prior_slices")
+        .where(F.col("_prior_slices").isNotNull())
+    )
+    markers = summary.select(
+        *_markers(base, keys + [_SLICE], {value: F.col("_prior_slices"), "_marker": F.lit(True), "_heavy": F.lit(True)})
     )
-    joined = within.join(summary, [_KEY, _SLICE], "left")
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        F.greatest(F.col("_prior_in"), F.col("_prior_slices")).alias(out),
+    earlier = (
+        Window.partitionBy(*keys, _SLICE)
+        .orderBy(F.col("_marker").desc(), F.col(order))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    running = base.unionByName(markers).withColumn(out, F.max(value).over(earlier))
+    return running.where(~F.col("_marker")).select(*[F.col(c) for c in df.columns], F.col(out))

@@ -55,9 +55,10 @@ def test_replayed_delivery_changes_nothing(spark, root):
     assert as_rows(deliver_and_run(spark, root, [BATCHES[0], BATCHES[1], BATCHES[2], BATCHES[0] + BATCHES[1]])) == EXPECTED
 
 
-def test_batch_form_matches(spark):
+@pytest.mark.parametrize("heavy_rows", [0, 2, 10**6])
+def test_batch_form_matches(spark, heavy_rows):
     df = spark.createDataFrame([r for b in BATCHES for r in b], SCHEMA)
-    assert as_rows(hist.build_history(df)) == EXPECTED
+    assert as_rows(hist.build_history(df, slices=3, heavy_rows=heavy_rows)) == EXPECTED
 
 
 def test_null_sequence_raises_and_leaves_history_unchanged(spark, root):
@@ -96,10 +97,13 @@ def naive_lead(df, keys, order):
 @given(
     st.lists(st.tuples(st.sampled_from([None, 1, 2, 3]), st.integers(0, 400)), min_size=1, max_size=60),
     st.integers(1, 9),
+    st.sampled_from([0, 3, 10**6]),
 )
-def test_sliced_next_equals_plain_lead(spark, pairs, slices):
+def test_sliced_next_equals_plain_lead(spark, pairs, slices, heavy_rows):
     df = spark.createDataFrame(sorted(set(pairs), key=str), "k INT, s BIGINT")
-    got = sorted(map(tuple, hist.with_next(df, ["k"], "s", "nxt", slices=slices).collect()), key=str)
+    got = sorted(
+        map(tuple, hist.with_next(df, ["k"], "s", "nxt", slices=slices, heavy_rows=heavy_rows).collect()), key=str
+    )
     want = sorted(map(tuple, naive_lead(df, ["k"], "s").collect()), key=str)
     assert got == want
 
@@ -179,13 +183,17 @@ def test_random_shuffles_of_a_larger_feed(spark, root, small):
 @given(
     st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.integers(0, 200), st.integers(-5, 5)), min_size=1, max_size=50),
     st.integers(1, 7),
+    st.sampled_from([0, 3, 10**6]),
 )
-def test_sliced_prior_max_equals_plain_window(spark, triples, slices):
+def test_sliced_prior_max_equals_plain_window(spark, triples, slices, heavy_rows):
     seen = {}
     for k, s, v in triples:
         seen[(k, s)] = v
     df = spark.createDataFrame([(k, s, v) for (k, s), v in seen.items()], "k INT, s BIGINT, v INT")
-    got = sorted(map(tuple, hist.with_prior_max(df, ["k"], "s", "v", "p", slices=slices).collect()), key=str)
+    got = sorted(
+        map(tuple, hist.with_prior_max(df, ["k"], "s", "v", "p", slices=slices, heavy_rows=heavy_rows).collect()),
+        key=str,
+    )
     w = Window.partitionBy("k").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     want = sorted(map(tuple, df.withColumn("p", F.max("v").over(w)).collect()), key=str)
     assert got == want
@@ -197,7 +205,7 @@ def test_history_on_timestamp_without_time_zone(spark):
     base = dt.datetime(2026, 3, 8, 1, 30)
     rows_ = [(1, i, base + dt.timedelta(minutes=37 * i)) for i in range(40)] + [(None, 1, base)]
     df = spark.createDataFrame(rows_, "id INT, value INT, ingesttime TIMESTAMP_NTZ")
-    got = sorted(map(tuple, hist.build_history(df, slices=5).select("id", "value", "valid_to").collect()), key=str)
+    got = sorted(map(tuple, hist.build_history(df, slices=5, heavy_rows=0).select("id", "value", "valid_to").collect()), key=str)
     w = Window.partitionBy("id").orderBy("ingesttime")
     want = sorted(
         map(tuple, df.withColumn("valid_to", F.lead("ingesttime").over(w)).select("id", "value", "valid_to").collect()),
