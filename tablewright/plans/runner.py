@@ -61,6 +61,7 @@ class TableState:
     path: str | None = None
     schema: StructType | None = None
     build: Callable | None = None
+    has_files: bool = False
 
 
 @dataclass
@@ -267,7 +268,9 @@ class Pipeline:
             raise S.SpecError(
                 f"table {state.name!r} is a {state.kind} table and is rewritten on refresh; it cannot feed a stream"
             )
-        self._prepare_folder(state.path, state.schema)
+        if not state.has_files:
+            self._prepare_folder(state.path, state.schema)
+            state.has_files = True
         return (
             self.spark.readStream.schema(state.schema)
             .option("recursiveFileLookup", "true")
@@ -404,9 +407,11 @@ class Pipeline:
             delivery_column=entry.get("delivery_column"),
             quarantine_path=quarantine_path,
         )
-        self._built[name.lower()] = TableState(name, "append", path, schema)
+        state = TableState(name, "append", path, schema)
+        self._built[name.lower()] = state
         try:
             sink.run(stream)
+            state.has_files = sink.batches > 0
         finally:
             self.spark.catalog.refreshTable(f"{catalog.LIVE}.{name}")
             if quarantine_path:

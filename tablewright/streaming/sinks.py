@@ -154,11 +154,13 @@ class AppendSink:
         self.log = log
         self.delivery_column = delivery_column
         self.quarantine_path = quarantine_path
+        self.batches = 0
 
     def run(self, stream: DataFrame) -> None:
         run_triggered(stream, self.process, self.checkpoint, self.table)
 
     def process(self, df: DataFrame, batch_id: int) -> None:
+        self.batches += 1
         out = batch_folder(self.path, batch_id)
         if not self.rules:
             df.write.mode("overwrite").parquet(out)
