@@ -127,6 +127,11 @@ def normalize(spec: Mapping, templates: Mapping[str, Mapping] | None = None) ->
         raise SpecError(f"table {name!r} of type {canonical} needs source_table_name")
     if canonical == SQL and not flat.get("sql_query"):
         raise SpecError(f"table {name!r} needs sql_query")
+    if canonical == SQL and str(flat.get("source_schema", "LIVE")).lower() != "live":
+        raise SpecError(
+            f"table {name!r}: a SQL table names its sources in its text; source_schema must be LIVE, "
+            f"got {flat['source_schema']!r}"
+        )
     if canonical == CUSTOM and not flat.get("function"):
         raise SpecError(f"table {name!r} needs function")
     flat.setdefault("comment", "")

@@ -49,6 +49,12 @@ def test_unknown_type_and_missing_fields_raise():
                      "target_schema": "other"})
 
 
+def test_sql_tables_reject_an_outside_source_schema():
+    with pytest.raises(S.SpecError, match="source_schema"):
+        S.normalize({"parent_template": "sql_template", "target_table_name": "q", "sql_query": "SELECT 1",
+                     "source_schema": "other_db"})
+
+
 def test_shorthand_forwards_every_option():
     spec = S.append_table_spec("t5", "src", comment="c", expect_all_or_drop={"r": "value < 5"}, quality="silver")
     flat = S.normalize(spec)
