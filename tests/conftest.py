@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,7 +6,8 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tablewright-tests-")
+    """Local session.  Tables go under the session's spark.checkpoint.dir;
+    when that is unset the library takes a fresh temporary folder."""
     session = (
         SparkSession.builder.master("local[8]")
         .appName("tablewright-tests")
@@ -15,7 +15,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
