@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes as characters: none of these is white space or a control character.
 BYTE_CHARS = "".join(chr(0x100 + b) for b in range(256))
+#: Rows that a task hands back at a time, which bounds its memory.
+ROWS = 500
 
 _NORMAL, _UNKNOWN, _BPE = 1, 2, 2
 
@@ -87,7 +89,7 @@ class Encoder:
     not met before are encoded together.
     """
 
-    def __init__(self, model: bytes, most: int = 500_000):
+    def __init__(self, model: bytes, most: int = 200_000):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(SPLIT).findall
         self.inside_space = re.compile(r"\s (?:\s|\Z)").search
@@ -130,7 +132,8 @@ def encode(text: Column, tokens: list[bytes]) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         to_ids = Encoder(model)
         for texts in batches:
-            yield pd.Series([to_ids(text) for text in texts], dtype=object)
+            for start in range(0, len(texts), ROWS):
+                yield pd.Series([to_ids(text) for text in texts[start : start + ROWS]], dtype=object)
 
     return ids(text)
 
@@ -141,9 +144,9 @@ def decode(ids: Column, tokens: list[bytes]) -> Column:
     @F.pandas_udf("binary")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series(
-                [b"" if x is None else b"".join(map(tokens.__getitem__, np.asarray(x).tolist())) for x in batch],
-                dtype=object,
-            )
+            for start in range(0, len(batch), ROWS):
+                rows = batch[start : start + ROWS]
+                found = [b"" if x is None else b"".join(map(tokens.__getitem__, x.tolist())) for x in rows]
+                yield pd.Series(found, dtype=object)
 
     return text(ids)
