@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,7 +53,10 @@ FEATURES = (
     "obfuscated words",
 )
 _WORDS = re.compile(r"[^\W_]+")
-_OBFUSCATED = re.compile(r"[^\W\d_][@$*#!0-9]+[^\W\d_]|([^\W\d_])\1{3}")
+_SHOUTED = re.compile(r"[A-Z]{3,}")
+_OBFUSCATED = re.compile(r"(?<=[^\W\d_])[@$*#!0-9]+(?=[^\W\d_])")
+_CAPITALS, _MARKS = string.ascii_uppercase.encode(), b"!?"
+_PUNCTUATION = bytes(set(string.punctuation.encode()) - set(_MARKS))
 
 
 def terms(word: str) -> list[str]:
@@ -69,11 +72,9 @@ def features(text: str | None, weight: dict[str, float]) -> list[float]:
     weights = np.fromiter(map(weight.__getitem__, words), float, len(words))
     hits = np.nonzero(weights)[0]
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, at - 3) : at + 4]) for at in hits.tolist())
-    letters = Counter(text)
-    capitals = sum(n for char, n in letters.items() if char.isupper())
-    marks = letters["!"] + letters["?"]
-    punctuation = sum(n for char, n in letters.items() if not char.isalnum() and not char.isspace()) - marks
-    shouted = sum(len(w) > 2 for w in re.findall(r"\b[A-Z]{3,}\b", text))
+    data = text.encode("utf-8", "replace")
+    capitals, marks, punctuation = (len(data) - len(data.translate(None, kind)) for kind in (_CAPITALS, _MARKS, _PUNCTUATION))
+    shouted = len(_SHOUTED.findall(text))
     return [
         float(weights.sum()) / count,
         len(hits) / count,
@@ -117,7 +118,8 @@ def term_counts(sample: DataFrame) -> DataFrame:
                 if len(seen) > 300_000:
                     yield table()
                     seen.clear()
-        yield table()
+        if seen:
+            yield table()
 
     counts = sample.select("text", "part", "toxic").mapInPandas(count, "term string, seen array<long>")
     return counts.groupBy("term").agg(F.array(*(F.sum(F.col("seen")[i]) for i in range(2 * PARTS))).alias("seen"))
