@@ -31,9 +31,10 @@ def _signature(line: Column, length: Column, number: int, start: Column, size: C
 
 
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``a, b`` of ids of different ``lines`` (``id, line, first``) within
-    ``edits`` edits, where ``b`` comes first in the corpus."""
-    line, length = F.col("line"), F.char_length("line")
+    """Pairs ``a, b`` of ids of different ``lines`` within ``edits`` edits,
+    where ``b`` comes first in the corpus.  ``lines`` has ``id`` and ``first``,
+    a struct that orders the lines and holds their text as ``line``."""
+    line, length = F.col("first.line"), F.char_length("first.line")
     long = lines.where(length >= LEAST_CHARS)
     indexed, probed = [], []
     for number in range(edits + 1):
@@ -47,9 +48,9 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     index = long.select(F.col("id").alias("a"), F.explode(F.array(*indexed)).alias("signature"))
     probes = long.select(F.col("id").alias("b"), F.explode(F.array(*probed)).alias("signature"))
     met = index.join(probes, "signature").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    of = lambda name: lines.select(F.col("id").alias(name), F.struct("line", "first").alias(f"of_{name}"))
+    of = lambda name: lines.select(F.col("id").alias(name), F.col("first").alias(f"of_{name}"))
     close = met.distinct().join(of("a"), "a").join(of("b"), "b").where(F.levenshtein("of_a.line", "of_b.line", edits) >= 0)
-    later = F.col("of_a.first") > F.col("of_b.first")
+    later = F.col("of_a") > F.col("of_b")
     return close.select(F.when(later, F.col("a")).otherwise(F.col("b")).alias("a"), F.when(later, F.col("b")).otherwise(F.col("a")).alias("b"))
 
 
@@ -69,7 +70,8 @@ def repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
     distinct = (
         lines.where(F.trim("line") != "")
         .groupBy(F.xxhash64("line").alias("id"))
-        .agg(F.min(F.struct("doc_id", "document", "number")).alias("first"), F.min("line").alias("line"))
+        # one struct, so that all uses below share one shuffle of the lines
+        .agg(F.min(F.struct("doc_id", "document", "number", "line")).alias("first"))
     )
     firsts = distinct.select("id", "first").join(near_lines(distinct, edits).select(F.col("a").alias("id")), "id", "left_anti")
     own = firsts.groupBy(F.col("first.document").alias(key)).agg(F.collect_list("first.number").alias(kept))

@@ -85,7 +85,8 @@ def test_near_lines_equal_all_pairs(spark):
                 chars[at : at + random.randrange(2)] = random.choice(["", "x", "yz"])
             lines.add("".join(chars))
     lines = sorted(line for line in lines if len(line) >= 20)
-    table = spark.createDataFrame([(i, line, i) for i, line in enumerate(lines)], "id long, line string, first long")
+    rows = [(i, (i, line)) for i, line in enumerate(lines)]
+    table = spark.createDataFrame(rows, "id long, first struct<place: long, line: string>")
     for edits in (1, 2):
         expected = {(j, i) for i, a in enumerate(lines) for j, b in enumerate(lines) if i < j and edit_distance(a, b) <= edits}
         assert {(r.a, r.b) for r in near_lines(table, edits).collect()} == expected
