@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 LIVE = "live"
 
+# Marks the entries that this library made; no other is ever replaced or dropped.
+OWN_MARK = "tablewright.owned"
+
 # Locations this process published, by lower-case qualified name.
 _published: dict[str, str] = {}
 
@@ -60,6 +63,7 @@ def publish(
     An existing entry with the same schema is repointed with ``SET LOCATION``,
     which readers see as one switch from the old data to the new; otherwise
     the entry is re-created.  Comment and properties are stored on the entry.
+    A table of that name that something else made is refused, not replaced.
     """
     database, _ = split_name(name)
     if database:
@@ -67,6 +71,8 @@ def publish(
     ident = _ident(name)
     same = False
     if spark.catalog.tableExists(name):
+        if name.lower() not in _published and not is_own(spark, name):
+            raise ValueError(f"table {name} exists and was not made by this library")
         current = spark.table(name).schema
         same = [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in schema]
     if same:
@@ -76,7 +82,7 @@ def publish(
         options = "OPTIONS (recursiveFileLookup 'true') " if recursive else ""
         spark.sql(
             f"CREATE TABLE {ident} ({schema.toDDL()}) USING parquet {options}"
-            f"LOCATION {_quote(location)}"
+            f"LOCATION {_quote(location)} TBLPROPERTIES ({_quote(OWN_MARK)} = 'true')"
         )
     if comment is not None:
         spark.sql(f"COMMENT ON TABLE {ident} IS {_quote(comment)}")
@@ -116,6 +122,11 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return {r[0]: r[1] for r in rows}
 
 
+def is_own(spark: SparkSession, name: str) -> bool:
+    """True for a catalog table that this library made."""
+    return table_properties(spark, name).get(OWN_MARK) == "true"
+
+
 def _plain(location: str) -> str:
     for prefix in ("file://", "file:"):
         if location.startswith(prefix):
@@ -132,10 +143,10 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 
 
 def drop_entries(spark: SparkSession, database: str, keep: set[str], root: str) -> None:
-    """Drop catalog entries of ``database`` unless they are named in ``keep``
-    and stored under ``root``.
+    """Drop this library's catalog entries of ``database`` unless they are
+    named in ``keep`` and stored under ``root``.
 
-    Entries point at external locations, so their data stays; this only stops
+    Tables and views that something else made are left alone.  Entries point at external locations, so their data stays; this only stops
     a stale name of another job from resolving, while a table of this job
     stays readable until it is rebuilt.  Locations this process published are
     remembered, so only entries of unknown origin need a catalog lookup.
@@ -154,5 +165,7 @@ def drop_entries(spark: SparkSession, database: str, keep: set[str], root: str)
                 location = table_location(spark, full)
             if location is not None and _plain(location).startswith(base):
                 continue
+        if full not in _published and (spark.catalog.getTable(full).tableType == "VIEW" or not is_own(spark, full)):
+            continue
         spark.sql(f"DROP TABLE IF EXISTS {_ident(database)}.`{name}`")
         _published.pop(full, None)

@@ -37,7 +37,7 @@ def left_columns_join(
     return l.join(r, cond, "inner").select(*[l[c] for c in columns])
 
 
-@default_registry.register("my_custom_function")
+@default_registry.register("lookup_join")
 def lookup_join(context, spec: Mapping) -> DataFrame:
     """Join the first of ``source_table_names`` (a table of the run) to the
     second (any table, typically an outside lookup) on ``id``; keep the left

@@ -285,7 +285,7 @@ def table_custom(spark: SparkSession, folder: str) -> DataFrame:
             "type": "CUSTOM",
             "target_table_name": "joined_small",
             "source_table_names": ["bronze_table_1", f"{db}.mv_source_1"],
-            "function": "my_custom_function",
+            "function": "lookup_join",
             "expect_all_or_drop": {"small": "value < 50"},
         }
     )

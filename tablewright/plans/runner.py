@@ -36,6 +36,7 @@ from .. import catalog
 from ..functions.registry import FunctionRegistry, default_registry
 from ..operators import history as hist
 from ..operators import quality as q
+from ..sources.landed import MAX_FILE_AGE
 from ..streaming.sinks import LOG_SCHEMA, AppendSink, HistorySink, QualityLog, SnapshotSink
 from . import specs as S
 from .sql_text import fill_sql
@@ -257,7 +258,7 @@ class Pipeline:
         """Incremental read of an append table of the run, or of an outside
         append-only catalog table."""
         if not self._is_internal(name):
-            return self.spark.readStream.table(name)
+            return self.spark.readStream.option("maxFileAge", MAX_FILE_AGE).table(name)
         state = self._state(name)
         if state.kind == SOURCE.lower():
             df = state.build(Context(self))
@@ -274,6 +275,7 @@ class Pipeline:
         return (
             self.spark.readStream.schema(state.schema)
             .option("recursiveFileLookup", "true")
+            .option("maxFileAge", MAX_FILE_AGE)
             .parquet(state.path)
         )
 

@@ -70,13 +70,14 @@ def add_random_ints(
     """Add or replace integer columns with uniform random values.
 
     ``ranges`` maps column name to ``(low, high)``.  Each column draws from its
-    own generator (seed, seed + 1, ...), so columns are independent; the same
+    own generator.  Spark adds the partition number to a seed, so the columns'
+    seeds lie far apart, which keeps them independent in every partition; the same
     seed and input partitioning give the same values.
     """
     types = dict(types or {})
     out = df
     for i, (name, (low, high)) in enumerate(ranges.items()):
-        col = random_int(low, high, None if seed is None else seed + i)
+        col = random_int(low, high, None if seed is None else seed + (i << 32))
         out = out.withColumn(name, col.cast(types.get(name, "int")))
     return out
 

@@ -18,6 +18,10 @@ CHANGE_FEED_SCHEMA = (
 EXT_VALUES_SCHEMA = "id BIGINT, value INT, ingesttime STRING"
 EXT_CHANGES_SCHEMA = "change_id BIGINT, id BIGINT, value INT, ingesttime TIMESTAMP, committed_at TIMESTAMP"
 
+# Spark's file streams skip files much older than the newest one seen.  Copied
+# and backfilled files keep their old times, so no age is too old here.
+MAX_FILE_AGE = "36500d"
+
 SCHEMAS = {
     "change_feed": CHANGE_FEED_SCHEMA,
     "ext_values": EXT_VALUES_SCHEMA,
@@ -48,6 +52,7 @@ def stream_landed(
 ) -> DataFrame:
     """Stream of landed table ``name`` stored as ``folder/name.parquet``."""
     reader = spark.readStream.schema(_schema(name, schema)).option("pathGlobFilter", f"{name}.parquet")
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder.rstrip("/"))
@@ -62,6 +67,7 @@ def stream_deliveries(
 ) -> DataFrame:
     """Stream of a folder that deliveries add Parquet files to."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder.rstrip("/"))

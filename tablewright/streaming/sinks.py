@@ -8,7 +8,7 @@ table folder is the union of its batch folders.
 
 Inside a micro-batch the writer applies the table's quality rules on one scan
 (counts through ``Observation``) and appends the counts to the quality log.
-Two optional behaviours need the batch twice and cache it first:
+Two optional behaviours read the batch's source a second time:
 
 * ``delivery_column``: the batch is a sequence of deliveries numbered by that
   column.  Rule counts are kept per delivery, and a broken fail rule commits
@@ -22,8 +22,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -168,47 +167,42 @@ class AppendSink:
         if self.delivery_column is not None:
             self._process_deliveries(df, batch_id, out)
             return
-        cached = self.quarantine_path is not None and bool(self.rules.drop)
-        if cached:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            observation = Observation(f"rules_{uuid.uuid4().hex}")
-            q.enforce(df, self.table, self.rules, observation).write.mode("overwrite").parquet(out)
-            if self.log is not None:
-                self.log.append_rows(q.observed_metrics(self.table, self.rules, observation.get), batch_id)
-            if cached:
-                q.quarantine(df, self.rules.drop).write.mode("overwrite").parquet(
-                    batch_folder(self.quarantine_path, batch_id)
-                )
-        finally:
-            if cached:
-                df.unpersist()
+        observation = Observation(f"rules_{uuid.uuid4().hex}")
+        q.enforce(df, self.table, self.rules, observation).write.mode("overwrite").parquet(out)
+        if self.log is not None:
+            self.log.append_rows(q.observed_metrics(self.table, self.rules, observation.get), batch_id)
+        self._quarantine(df, batch_id)
+
+    def _quarantine(self, df: DataFrame, batch_id: int) -> None:
+        if self.quarantine_path is not None and self.rules.drop:
+            q.quarantine(df, self.rules.drop).write.mode("overwrite").parquet(batch_folder(self.quarantine_path, batch_id))
 
     def _process_deliveries(self, df: DataFrame, batch_id: int, out: str) -> None:
         column = self.delivery_column
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            first_bad = None
-            bad_rule = None
-            if self.rules.fail:
-                broken = [F.min(F.when(~q.passes(p), F.col(column))).alias(n) for n, p in self.rules.fail.items()]
-                row = df.agg(*broken).first()
-                candidates = [(row[n], n) for n in self.rules.fail if row[n] is not None]
-                if candidates:
-                    first_bad, bad_rule = min(candidates)
-            scope = df if first_bad is None else df.where(F.col(column) <= F.lit(first_bad))
-            if self.log is not None:
-                self.log.append_frame(q.metrics_by(scope, self.table, self.rules, column), batch_id, column)
-            committed = df if first_bad is None else df.where(F.col(column) < F.lit(first_bad))
-            q.kept(committed, self.rules.drop).write.mode("overwrite").parquet(out)
-            if self.quarantine_path is not None and self.rules.drop:
-                q.quarantine(committed, self.rules.drop).write.mode("overwrite").parquet(
-                    batch_folder(self.quarantine_path, batch_id)
-                )
-        finally:
-            df.unpersist()
-        if first_bad is not None:
-            raise q.ExpectationFailed(self.table, bad_rule, f"first broken at {column} = {first_bad}")
+        scope = committed = df
+        failure = None
+        if self.rules.fail:
+            broken = {name: ~q.passes(rule) for name, rule in self.rules.fail.items()}
+            # reads only the columns that the rules and the delivery number need
+            found = df.agg(
+                *(F.min(F.when(bad, F.col(column))).alias(f"first {name}") for name, bad in broken.items()),
+                *(F.count_if(bad & F.col(column).isNull()).alias(f"unnumbered {name}") for name, bad in broken.items()),
+            ).first()
+            unnumbered = [name for name in broken if found[f"unnumbered {name}"]]
+            numbered = [(found[f"first {name}"], name) for name in broken if found[f"first {name}"] is not None]
+            if unnumbered:  # it may belong to any delivery, so none is known to be good
+                committed = df.where(F.lit(False))
+                failure = q.ExpectationFailed(self.table, unnumbered[0], f"broken where {column} is NULL")
+            elif numbered:
+                first, name = min(numbered)
+                scope, committed = df.where(F.col(column) <= F.lit(first)), df.where(F.col(column) < F.lit(first))
+                failure = q.ExpectationFailed(self.table, name, f"first broken at {column} = {first}")
+        if self.log is not None:
+            self.log.append_frame(q.metrics_by(scope, self.table, self.rules, column), batch_id, column)
+        q.kept(committed, self.rules.drop).write.mode("overwrite").parquet(out)
+        self._quarantine(committed, batch_id)
+        if failure is not None:
+            raise failure
 
 
 class SnapshotSink:
@@ -296,8 +290,25 @@ class HistorySink:
     def run(self, stream: DataFrame) -> None:
         hist.check_input(stream.columns, self.keys, self.sequence)
         self._changes_schema = T.StructType([*stream.schema.fields, T.StructField(self.BUCKET, T.IntegerType())])
+        self._check_layout()
         run_triggered(stream, self.process, self.checkpoint, self.table)
 
+    def _check_layout(self) -> None:
+        """Refuse another number of buckets than the stored table has: a key's
+        old and new changes would lie in different buckets."""
+        path = f"{self.path}/layout"
+        try:
+            stored = self.spark.read.schema("buckets INT").parquet(path).first()
+        except AnalysisException:
+            stored = None
+        if stored is None:
+            self.spark.createDataFrame([(self.buckets,)], "buckets INT").coalesce(1).write.mode("overwrite").parquet(path)
+        elif stored.buckets != self.buckets:
+            raise ValueError(
+                f"history table {self.table!r} is stored in {stored.buckets} buckets, not {self.buckets}; "
+                "keep the number or rebuild the table"
+            )
+
     def history_schema(self, source_schema: T.StructType) -> T.StructType:
         seq_type = source_schema[self.sequence].dataType
         return T.StructType(
@@ -309,9 +320,9 @@ class HistorySink:
 
     def process(self, df: DataFrame, batch_id: int) -> None:
         null_seq = F.lit(f"history table '{self.table}': sequence column '{self.sequence}' is NULL")
-        checked = df.where(F.when(F.col(self.sequence).isNull(), F.raise_error(null_seq)).otherwise(F.lit(True)))
         observation = Observation(f"rules_{uuid.uuid4().hex}") if self.rules else None
-        accepted = q.enforce(checked, self.table, self.rules, observation)
+        kept = q.enforce(df, self.table, self.rules, observation)  # a drop rule may remove NULL sequences
+        accepted = kept.where(F.when(F.col(self.sequence).isNull(), F.raise_error(null_seq)).otherwise(F.lit(True)))
         # Accepted changes are stored as they come: no shuffle at ingest.  The
         # rebuild collapses ties and repeats with map-side partial aggregation.
         accepted.withColumn(self.BUCKET, self._bucket()).write.mode("append").partitionBy(self.BUCKET).parquet(

@@ -43,9 +43,9 @@ def test_ingest_time_is_one_value_per_micro_batch(spark, root):
     p.run()
     out = p.read("stamped")
     assert out.schema["ingesttime"].dataType.typeName() == "timestamp"
-    times = out.select("ingesttime").distinct().collect()
+    times = out.selectExpr("unix_micros(ingesttime) / 1e6 AS at").distinct().collect()
     assert len(times) == 1
-    assert times[0][0].replace(tzinfo=dt.timezone.utc) >= start - dt.timedelta(seconds=1) or True
+    assert start.timestamp() - 0.01 <= times[0].at <= dt.datetime.now(dt.timezone.utc).timestamp()
 
 
 def test_rate_source_gives_bounded_batches(spark, root):
