@@ -12,10 +12,11 @@ from ..sources.landed import stream_landed
 VALID_VALUE_RULE = {"valid_value_streaming": "value < 50"}
 
 
-def new_pipeline(spark: SparkSession, label: str, **options) -> Pipeline:
-    """A pipeline storing its tables under a fresh folder of the session's
-    checkpoint directory."""
-    return Pipeline(spark, new_storage_root(spark, label), **options)
+def new_pipeline(spark: SparkSession, label: str, root: str | None = None, **options) -> Pipeline:
+    """A pipeline storing its tables under ``root``, where a later run goes on
+    from what an earlier one has read; by default under a fresh folder of the
+    session's checkpoint directory."""
+    return Pipeline(spark, root or new_storage_root(spark, label), **options)
 
 
 def landed_stream(folder: str, name: str):

@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -212,6 +214,47 @@ def build_history(
     )
 
 
+def build_value_history(
+    changes: DataFrame,
+    keys: Sequence[str],
+    sequence: str,
+    tracked: Sequence[str],
+    *,
+    slices: int = DEFAULT_SLICES,
+    heavy_rows: int = DEFAULT_HEAVY_ROWS,
+) -> DataFrame:
+    """Type-2 history that opens a version only when a ``tracked`` column
+    changes (NULL counts as a value).
+
+    Each version carries the columns of its latest change; ``valid_from`` is
+    the sequence of its first one and ``valid_to`` the start of the key's next
+    version.  Ties, repeats and NULL keys are treated as in
+    :func:`build_history`, and a NULL sequence is an error.
+    """
+    keys, columns = list(keys), changes.columns
+    options = {"slices": slices, "heavy_rows": heavy_rows}
+    history = build_history(changes, keys, sequence, **options)
+    change = F.struct(sequence, *[c for c in columns if c not in keys and c != sequence])
+    rows = history.select(*keys, F.col(VALID_FROM), change.alias("_change"))
+    rows = with_prior_max(rows, keys, VALID_FROM, "_change", "_before", **options)
+    same = [F.lit(True)] + [F.col("_change")[c].eqNullSafe(F.col("_before")[c]) for c in tracked if c not in keys]
+    opens = F.col("_before").isNull() | ~reduce(and_, same)
+    # A version is closed by the start of the next one, which knows the change
+    # before it; the open version has the key's latest change.
+    starts = rows.where(opens).select(*keys, F.col(VALID_FROM), "_before")
+    starts = with_prior_max(starts, keys, VALID_FROM, VALID_FROM, "_opened", **options)
+    closed = starts.where(F.col("_opened").isNotNull()).select(
+        *keys, F.col("_before").alias("_change"), F.col("_opened").alias(VALID_FROM), F.col(VALID_FROM).alias(VALID_TO)
+    )
+    latest = rows.groupBy(*keys).agg(
+        F.max("_change").alias("_change"), F.max(F.when(opens, F.col(VALID_FROM))).alias(VALID_FROM)
+    )
+    still_open = latest.withColumn(VALID_TO, F.lit(None).cast(history.schema[VALID_TO].dataType))
+    return closed.unionByName(still_open).select(
+        *[F.col(c) if c in keys else F.col("_change")[c].alias(c) for c in columns], VALID_FROM, VALID_TO
+    )
+
+
 def current_state(history: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The open version of every key."""
     current = history.where(F.col(VALID_TO).isNull())

@@ -8,7 +8,8 @@
   outside catalog table into an append table (:class:`AppendSink`);
 * ``apply_changes``: a triggered stream into a type-2 history table
   (:class:`HistorySink`), keyed by ``keys`` (default ``["id"]``) and sequenced
-  by ``sequence_by`` (default ``"ingesttime"``);
+  by ``sequence_by`` (default ``"ingesttime"``); with ``tracked_columns``, only
+  their changes open a version;
 * ``sql_table``: ``spark.sql`` over the filled-in text, stored as a
   materialized table (or an append table when the query is a stream);
 * ``CUSTOM``: a registered user function ``f(context, spec)`` returning a
@@ -443,6 +444,7 @@ class Pipeline:
             sequence=sequence,
             buckets=int(entry.get("buckets") or self.history_buckets),
             slices=self.history_slices,
+            tracked=entry.get("tracked_columns") or (),
         )
         hist.check_input(stream.columns, keys, sequence)
         schema = sink.history_schema(stream.schema)

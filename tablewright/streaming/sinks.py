@@ -254,7 +254,7 @@ class HistorySink:
     those bucket folders (dynamic partition overwrite).  The job never reads
     what it overwrites.  Replays only add duplicate changes, which the rebuild
     collapses, so the history does not depend on batch splits, order or
-    replays.
+    replays.  With ``tracked`` columns, only their changes open a version.
     """
 
     BUCKET = "_bucket"
@@ -272,6 +272,7 @@ class HistorySink:
         sequence: str = "ingesttime",
         buckets: int = 16,
         slices: int = hist.DEFAULT_SLICES,
+        tracked: Sequence[str] = (),
     ):
         self.spark = spark
         self.table = table
@@ -279,6 +280,7 @@ class HistorySink:
         self.checkpoint = checkpoint
         self.rules = rules
         self.log = log
+        self.tracked = list(tracked)
         self.keys = list(keys)
         self.sequence = sequence
         self.buckets = buckets
@@ -288,7 +290,7 @@ class HistorySink:
         self._changes_schema = None
 
     def run(self, stream: DataFrame) -> None:
-        hist.check_input(stream.columns, self.keys, self.sequence)
+        hist.check_input(stream.columns, [*self.keys, *self.tracked], self.sequence)
         self._changes_schema = T.StructType([*stream.schema.fields, T.StructField(self.BUCKET, T.IntegerType())])
         self._check_layout()
         run_triggered(stream, self.process, self.checkpoint, self.table)
@@ -340,7 +342,10 @@ class HistorySink:
             .parquet(self.changes_path)
             .where(F.col(self.BUCKET).isin(touched))
         )
-        rebuilt = hist.build_history(stored, self.keys, self.sequence, slices=self.slices)
+        if self.tracked:
+            rebuilt = hist.build_value_history(stored, self.keys, self.sequence, self.tracked, slices=self.slices)
+        else:
+            rebuilt = hist.build_history(stored, self.keys, self.sequence, slices=self.slices)
         (
             rebuilt.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
