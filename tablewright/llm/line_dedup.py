@@ -152,22 +152,22 @@ def repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
     return docs.withColumn(key, document).join(own, key, "left").withColumn(repeated, found).drop(key, kept)
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = 1, most: float = 0.5) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
     """``docs`` without the lines that stand earlier in the corpus; ``n_chars``
     follows the text, where there is such a column.
 
-    A document with more than ``most`` of its characters in such lines is a
-    copy of another document rather than a carrier of boilerplate; it is left
-    whole, for document-level deduplication to judge.
+    The first copy of a line keeps it, whatever share of a later document it
+    makes up.  A document of which nothing but white space is left goes as a
+    whole; one that had no text to begin with stays.
     """
     (repeated,) = fresh(docs, "repeated")
     split = F.split("text", "\n")
-    gone = F.aggregate(repeated, F.lit(0), lambda chars, i: chars + F.char_length(split[i]))
     left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col(repeated))
-    carrier = (F.size(repeated) > 0) & (gone <= most * F.char_length("text"))
-    text = F.when(carrier, F.array_join(F.transform(left, lambda i: split[i]), "\n")).otherwise(F.col("text"))
+    shortened = F.size(repeated) > 0
+    text = F.when(shortened, F.array_join(F.transform(left, lambda i: split[i]), "\n")).otherwise(F.col("text"))
     cleaned = repeated_lines(docs, edits).withColumn("text", text)
+    cleaned = cleaned.where(~shortened | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         changed = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        cleaned = cleaned.withColumn("n_chars", F.when(F.size(repeated) > 0, changed).otherwise(F.col("n_chars")))
+        cleaned = cleaned.withColumn("n_chars", F.when(shortened, changed).otherwise(F.col("n_chars")))
     return cleaned.select(docs.columns)

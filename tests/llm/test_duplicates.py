@@ -100,11 +100,21 @@ def test_repeated_lines_of_odd_documents(spark, odd_docs):
     assert repeated_lines(odd_docs.limit(0)).count() == 0
 
 
-def test_boilerplate_goes_and_copies_stay_whole(spark):
+def test_repeated_lines_go_from_every_document(spark):
     shared = "This made-up footer stands in many documents."
-    rows = [(i, f"{prose(i)}\n{shared}\n{prose(i + 50)}", 0) for i in range(5)] + [(9, f"{prose(1)}\n{shared}", 0)]
+    rows = [(i, f"{prose(i)}\n{shared}\n{prose(i + 50)}", 0) for i in range(5)]
+    rows += [(8, f"{prose(1)}\n{shared}\nnew", 0), (9, f"{prose(1)}\n\n{shared}", 0), (10, "", 0), (11, None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
     cleaned = {r.doc_id: r for r in without_repeated_lines(docs).collect()}
     assert cleaned[0].text == rows[0][1]
     assert cleaned[3].text == f"{prose(3)}\n{prose(53)}" and cleaned[3].n_chars == len(cleaned[3].text)
-    assert cleaned[9].text == rows[5][1]
+    assert cleaned[8].text == "new" and cleaned[8].n_chars == 3
+    assert 9 not in cleaned and cleaned[10].text == "" and cleaned[11].text is None
+
+
+def test_one_of_each_group_of_copies_with_a_shared_footer_is_left(spark):
+    footer = "This made-up footer stands in many documents, and it is long enough to change their fingerprints."
+    texts = [f"{prose(i, 30)}\n{footer}" for i in range(6)]
+    docs = spark.createDataFrame([(i, texts[i % 6]) for i in range(18)], "doc_id long, text string")
+    left = keep_one_of_each(without_repeated_lines(docs))
+    assert {r.doc_id: r.text for r in left.collect()} == {i: texts[i] if i == 0 else prose(i, 30) for i in range(6)}
