@@ -5,11 +5,13 @@ flip half of the differing bits in one and the other half in the other.  So
 every fingerprint stands for all its variants within ``r`` bits, and whatever
 meets at a variant is linked.  Only the leading bits of the variants are
 shuffled; each task writes out the rest of them for its own leading bits.
+Where many fingerprints are alike, more leading bits deal them to more tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 from math import comb
 
@@ -22,8 +24,10 @@ from pyspark.sql import functions as F
 from tablewright.llm.components import components
 from tablewright.llm.frames import stored
 
-#: Fingerprints that one task takes at a time, on average.
-GROUP_ROWS = 40_000
+#: Variants that are written out at a time, at most; each takes up to 100 bytes.
+GROUP_VARIANTS = 4_000_000
+#: By so many more leading bits a group with more variants is split.
+SPLIT_BITS = 6
 #: Hashes turned into bits at a time, which bounds memory for very long texts.
 BLOCK = 1 << 20
 _BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.int64)
@@ -115,26 +119,61 @@ def meeting(prints: np.ndarray, lead: int, lead_bits: int, radius: int) -> tuple
     return prints[linked], prints[label[linked]]
 
 
-def fingerprint_links(prints: DataFrame, column: str, max_bits: int) -> DataFrame:
+def _reach(bits: int, radius: int) -> int:
+    """How many variants within ``radius`` bits a number of ``bits`` bits has."""
+    return sum(comb(bits, n) for n in range(radius + 1))
+
+
+def _dealt(rows: DataFrame, lead_bits: int, more: int, radius: int) -> DataFrame:
+    """``print, lead, spent`` for each start of ``lead_bits + more`` bits that
+    variants of the ``rows`` have; ``spent`` counts the bits flipped in it."""
+    own = F.shiftrightunsigned("print", 64 - lead_bits - more).bitwiseAND(F.lit((1 << more) - 1))
+    masks = F.array(*(F.struct(F.lit(m).alias("mask"), F.lit(m.bit_count()).alias("flips")) for m in _masks(more, radius)))
+    left = F.filter(masks, lambda m: m.flips + F.col("spent") <= radius)
+    lead = lambda m: F.shiftleft("lead", more).bitwiseOR(own.bitwiseXOR(m.mask))
+    starts = F.transform(left, lambda m: F.struct(lead(m).alias("lead"), (m.flips + F.col("spent")).alias("spent")))
+    return rows.select("print", F.explode(starts).alias("start")).select("print", "start.*")
+
+
+def variant_groups(distinct: DataFrame, radius: int, most: int = GROUP_VARIANTS) -> DataFrame:
+    """Deal the fingerprints ``print`` into groups ``lead_bits, lead`` by the
+    leading bits of their variants within ``radius`` bits.
+
+    Groups of more than ``most`` variants are split by further bits, down to a
+    single variant, so every variant stays with all its fingerprints.
+    """
+    rows, lead_bits = distinct.count(), 6
+    while lead_bits < 40 and 2 * rows * _reach(64, radius) >> lead_bits > most:
+        lead_bits += 1
+    dealt = _dealt(distinct.select("print", F.lit(0).cast("long").alias("lead"), F.lit(0).alias("spent")), 0, lead_bits, radius)
+    groups = []
+    while True:
+        named = dealt.select("print", F.lit(lead_bits).alias("lead_bits"), "lead")
+        more = min(SPLIT_BITS, 64 - lead_bits)
+        variants = F.element_at(F.array(*(F.lit(_reach(64 - lead_bits, radius - n)) for n in range(radius + 1))), F.col("spent") + 1)
+        crowded = stored(dealt.groupBy("lead").agg(F.sum(variants).alias("variants")).where(F.col("variants") > most).select("lead"))
+        if not more or crowded.isEmpty():
+            return reduce(DataFrame.unionByName, groups, named)
+        groups.append(named.join(crowded, "lead", "left_anti"))
+        dealt = stored(_dealt(dealt.join(crowded, "lead", "left_semi"), lead_bits, more, radius))
+        lead_bits += more
+
+
+def fingerprint_links(prints: DataFrame, column: str, max_bits: int, most: int = GROUP_VARIANTS) -> DataFrame:
     """Links ``a, b`` that connect all distinct fingerprints of ``column``
-    within ``max_bits`` bits (an even number) of each other."""
+    within ``max_bits`` bits (an even number) of each other.  At most ``most``
+    variants of fingerprints are compared at a time."""
     if max_bits % 2:
         raise ValueError("max_bits must be even: each side flips half of the bits")
     radius = max_bits // 2
     distinct = prints.select(F.col(column).alias("print")).where("print is not null").distinct()
-    rows, lead_bits = distinct.count(), 6
-    reach = lambda bits: sum(comb(bits, n) for n in range(radius + 1))
-    while lead_bits < 40 and rows * reach(lead_bits) >> lead_bits > GROUP_ROWS:
-        lead_bits += 1
-    leads = F.array(*(F.lit(m) for m in _masks(lead_bits, radius)))
-    own = F.shiftrightunsigned("print", 64 - lead_bits)
-    dealt = distinct.select("print", F.explode(F.transform(leads, lambda m: own.bitwiseXOR(m))).alias("lead"))
 
     def link(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        a, b = meeting(rows["print"].to_numpy(np.int64).view(np.uint64), int(key[0]), lead_bits, radius)
+        lead_bits, lead = int(key[0]), int(key[1]) & (1 << 64) - 1
+        a, b = meeting(rows["print"].to_numpy(np.int64).view(np.uint64), lead, lead_bits, radius)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return dealt.groupBy("lead").applyInPandas(link, "a long, b long")
+    return variant_groups(distinct, radius, most).groupBy("lead_bits", "lead").applyInPandas(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:

@@ -1,5 +1,6 @@
 """Near duplicates and repeated lines against brute force over all pairs."""
 
+import math
 import random
 
 import numpy as np
@@ -7,7 +8,7 @@ import xxhash
 
 from tablewright.llm.components import components
 from tablewright.llm.line_dedup import near_lines, repeated_lines, without_repeated_lines
-from tablewright.llm.simhash import fingerprint_links, keep_one_of_each, near_duplicates
+from tablewright.llm.simhash import fingerprint_links, keep_one_of_each, near_duplicates, variant_groups
 from tests.llm.conftest import prose
 
 
@@ -58,6 +59,26 @@ def test_all_fingerprints_within_reach_are_connected(spark):
             assert (expected[a] == expected[b]) == (a == b or (a in roots and roots[a] == roots.get(b)))
 
 
+def test_crowded_fingerprints_are_split_without_losing_links(spark):
+    random.seed(6)
+    near = lambda p, most: p ^ sum({1 << random.randrange(64) for _ in range(random.randrange(most))})
+    centres = [random.getrandbits(64) | 1 << 63, random.getrandbits(63)]
+    prints = sorted({near(c, 8) for c in centres for _ in range(50)})
+    table = spark.createDataFrame([(int(np.uint64(p).view(np.int64)),) for p in prints], "print long").cache()
+    most, variants = 5000, {}
+    for r in variant_groups(table, 2, most).collect():
+        rest = 64 - r.lead_bits
+        spent = ((r.print & (1 << 64) - 1) >> rest ^ r.lead & (1 << 64) - 1).bit_count()
+        key = r.lead_bits, r.lead
+        variants[key] = variants.get(key, 0) + sum(math.comb(rest, n) for n in range(3 - spent))
+    assert max(variants.values()) <= most and sum(variants.values()) == 2081 * len(prints)
+    roots = {r.node & (1 << 64) - 1: r.root for r in components(fingerprint_links(table, "print", 4, most), "a", "b").collect()}
+    expected = smallest_reachable(prints, lambda a, b: (a ^ b).bit_count() <= 4)
+    for a in prints:
+        for b in prints:
+            assert (expected[a] == expected[b]) == (a == b or (a in roots and roots[a] == roots.get(b)))
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(300)] + [(1000, 1001), (1001, 1001), (None, 5)]
     found = {r.node: r.root for r in components(spark.createDataFrame(chain, "x long, y long"), "x", "y").collect()}
