@@ -1,7 +1,7 @@
 """Find licences by their sentences.
 
-Sentences are normalised and looked up among known licence sentences; the
-identifiers found in a text, in order, are matched against licence rules.
+Texts are normalised and searched for known licence sentences, wherever their
+lines break; the identifiers found, in order, are matched against licence rules.
 """
 
 from __future__ import annotations
@@ -80,29 +80,26 @@ RULES = [
 CUE = r"(?i)licen[sc]e|permission|copyright|redistribut|warranty"
 
 
-def _sentence_ids(text: Column, breaks: str) -> Column:
-    """Identifiers of the known sentences among the pieces between ``breaks``."""
+def _sentence_ids(text: Column) -> Column:
+    """Identifiers of the known sentences in a text, by their place in it."""
     known = {sentence: name for name, sentences in SENTENCES.items() for sentence in sentences}
     names = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    normal = lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "))
-    pieces = F.filter(F.split(text, breaks), lambda s: s.rlike(CUE))
-    return F.filter(F.transform(pieces, lambda s: F.try_element_at(names, normal(s))), lambda name: name.isNotNull())
+    normal = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    longest_first = "|".join(sorted(known, key=len, reverse=True))
+    found = F.regexp_extract_all(normal, F.lit(rf"(?<! not| no longer) ({longest_first})(?= )"), F.lit(1))
+    return F.transform(found, lambda sentence: F.element_at(names, sentence))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
     """Return ``doc_id, licences, sentences`` for every row of ``docs``.
 
-    ``sentences`` lists the known sentences in text order.  A sentence ends at
-    a full stop, colon or semicolon before white space; line breaks end it too,
-    but are also tried as spaces, for wrapped licence texts.  Texts without a
-    licence, NULL and empty ones have empty lists.
+    ``sentences`` lists the known sentences in text order.  Case, punctuation
+    and line breaks do not matter.  Texts without a licence, NULL and empty
+    ones have empty lists.
     """
     text = F.col("text")
-    lines = _sentence_ids(text, r"(?<=[.:;!?])\s+|\R")
-    wrapped = _sentence_ids(text, r"(?<=[.:;!?])\s+|\R\s*\R")
-    found = F.when(F.size(wrapped) > F.size(lines), wrapped).otherwise(lines)
     none = F.array().cast("array<string>")
-    ids = docs.select("doc_id", F.when(text.rlike(CUE), found).otherwise(none).alias("sentences"))
+    ids = docs.select("doc_id", F.when(text.rlike(CUE), _sentence_ids(text)).otherwise(none).alias("sentences"))
     sequence = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
     matches, seen = [], []
     for licence, rule in RULES:

@@ -91,6 +91,19 @@ def test_licences_by_rule(spark, odd_docs):
     assert all(r.licences == [] for r in scan_licences(odd_docs).collect())
 
 
+def test_licences_in_wrapped_text_and_on_single_lines(spark):
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+        "documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation "
+        "the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to "
+        "permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:\n\nThe above "
+        "copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software.\n"
+    )
+    docs = spark.createDataFrame([(0, mit + "\nPictures\nLicensed under CC BY 4.0\nText")], "doc_id long, text string")
+    (found,) = scan_licences(docs).collect()
+    assert found.licences == ["MIT", "CC-BY-4.0"] and found.sentences == ["mit-grant", "mit-keep", "cc-by4-notice"]
+
+
 def test_nearest_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(700, 16)).astype("float32") / 4
