@@ -104,6 +104,34 @@ def test_licences_in_wrapped_text_and_on_single_lines(spark):
     assert found.licences == ["MIT", "CC-BY-4.0"] and found.sentences == ["mit-grant", "mit-keep", "cc-by4-notice"]
 
 
+def test_common_licence_notices(spark):
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met:\n * Redistributions of source code must retain the above copyright notice, this list of conditions and "
+        "the following disclaimer.\n * Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n"
+        " * Neither the name of Google Inc. nor the names of its\ncontributors may be used to endorse or promote products derived "
+        "from this software without specific prior written permission."
+    )
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    expected = {
+        "This project is released under the MIT License.": ["MIT"],
+        "It is not licensed under the MIT License.": [],
+        "// SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+        "License: ISC": ["ISC"],
+        bsd: ["BSD-3-Clause"],
+        gnu.format("General Public License", "2"): ["GPL-2.0-or-later"],
+        gnu.format("Lesser General Public License", "2.1"): ["LGPL-2.1-or-later"],
+        gnu.format("Affero General Public License", "3"): ["AGPL-3.0-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.": ["MPL-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "Distributed under the terms of the Apache License 2.0": ["Apache-2.0"],
+    }
+    docs = spark.createDataFrame([(text,) for text in expected], "doc_id string").selectExpr("doc_id", "doc_id as text")
+    assert {r.doc_id: r.licences for r in scan_licences(docs).collect()} == expected
+
+
 def test_nearest_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(700, 16)).astype("float32") / 4
