@@ -121,7 +121,9 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
     """``docs`` with an array column ``repeated``: the numbers (from 0) of its
-    lines that stand earlier in the corpus, within ``edits`` edits.
+    lines that stand earlier in the corpus, within ``edits`` edits.  Lines of
+    fewer than ``LEAST_CHARS`` characters repeat only lines equal to them, as
+    an edit may well change their sense.
 
     Earlier means a smaller ``doc_id``, then a higher place in the text.  Blank
     lines never count, nor do NULL and empty texts.  Rows that repeat a
