@@ -2,8 +2,8 @@
 
 Two words one edit apart share a chunk: cut one of them into two halves, and the
 edit can only touch one.  So a word is looked up by its two halves among the
-grams that other words have at the same place or one beside it, and what meets
-is verified by edit distance.
+grams that other words have at that place or one beside it, and what meets is
+verified by edit distance.
 """
 
 from __future__ import annotations
@@ -27,39 +27,48 @@ def count_words(docs: DataFrame, least_chars: int = 7, least_count: int = 2) ->
     return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least_count)
 
 
-def _placed(text: Column, at: Column, size: Column) -> Column:
-    """A gram's hash with its place, by which equal grams meet."""
-    return F.xxhash64(F.substring(text, at + 1, size), at)
+def _placed(word: Column, at: Column, size: Column, place: Column, length: Column) -> Column:
+    """The hash of the ``size`` characters from ``at`` on, with the place and
+    length of word at which they are to meet others."""
+    return F.xxhash64(F.substring(word, at + 1, size), place, length)
 
 
 def _half(length: Column) -> Column:
     return F.floor(length / 2).cast("int")
 
 
+def _parity(word: Column) -> Column:
+    """64 bits, each set if the characters that it stands for occur an odd number
+    of times.  One edit changes at most two of them."""
+    bit = lambda char: F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(char) % 64)
+    return F.aggregate(F.split(word, ""), F.lit(0).cast("long"), lambda bits, char: bits.bitwiseXOR(bit(char)))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs ``word, near, near_n`` of different ``words`` (``word, n``) that one
     inserted, deleted or replaced character turns into each other, each pair both
     ways round.  Words of one character are near nothing."""
+    words = stored(words.select("word", "n", _parity(F.col("word")).alias("parity")))
     length, word = F.char_length("word"), F.col("word")
-    half = _half(length)
-    shifts = F.array(*map(F.lit, (-1, 0, 1)))
-    halves = F.array(F.struct(F.lit(0).alias("at"), half.alias("size")), F.struct((length - half).alias("at"), half.alias("size")))
-    chunks = (
-        words.where(half > 0)
-        .select("word", F.explode(halves).alias("chunk"))
-        .select("word", "chunk", F.explode(shifts).alias("shift"))
-        .select("word", F.xxhash64(F.substring("word", F.col("chunk.at") + 1, F.col("chunk.size")), F.col("chunk.at") + F.col("shift")).alias("gram"))
+    half, shift = _half(length), F.col("shift")
+    # in a word longer by ``shift``, the first half stays and the second one moves
+    ends = F.array(
+        *(_placed(word, at, half, place, length + shift) for at, place in ((F.lit(0), F.lit(0)), (length - half, length - half + shift)))
     )
-    # a word one character shorter or longer may have halves of another size
+    chunks = words.where(half > 0).select("*", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("shift"))
+    chunks = chunks.select("word", "parity", F.explode(ends).alias("gram"))
+    # the other word's grams, as long as halves of words of about its length are;
+    # those that start where no half can lie would meet nothing
+    size, at = F.col("size"), F.col("at")
     sizes = F.array_distinct(F.array(_half(length - 1), half, _half(length + 1)))
     grams = (
-        words.select("word", "n", F.explode(sizes).alias("size"))
+        words.select("*", F.explode(sizes).alias("size"))
         .where("size > 0")
-        .select("word", "n", "size", F.explode(F.sequence(F.lit(0), length - F.col("size"))).alias("at"))
-        .select(F.col("word").alias("near"), F.col("n").alias("near_n"), _placed(word, F.col("at"), F.col("size")).alias("gram"))
+        .select("*", F.explode(F.array_distinct(F.array(F.lit(0), length - size))).alias("at"))
+        .select(word.alias("near"), F.col("n").alias("near_n"), F.col("parity").alias("near_parity"), _placed(word, at, size, at, length).alias("gram"))
     )
-    close = F.abs(F.char_length("word") - F.char_length("near")) <= 1
-    met = chunks.join(grams, "gram").where((word != F.col("near")) & close & (F.levenshtein("word", "near", 1) == 1))
+    alike = F.bit_count(F.col("parity").bitwiseXOR(F.col("near_parity"))) <= 2  # spares most distances
+    met = chunks.join(grams, "gram").where(alike & (F.levenshtein("word", "near", 1) == 1))
     return met.select("word", "near", "near_n").distinct()
 
 
