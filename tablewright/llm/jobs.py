@@ -9,6 +9,7 @@ from tablewright.llm import byte_bpe, token_counts
 from tablewright.llm.licences import scan_licences
 from tablewright.llm.line_dedup import repeated_lines
 from tablewright.llm.mixing import mix_sources
+from tablewright.llm.ngram_join import similar_documents
 from tablewright.llm.paragraph_sketch import compare_versions
 from tablewright.llm.sharding import shard_documents
 from tablewright.llm.simhash import near_duplicates
@@ -99,3 +100,9 @@ def document_versions(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     return mix_sources(_table(spark, folder, "documents").select("doc_id", "source", "text")).select("doc_id", "mix.*")
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word n-grams are 85 percent alike."""
+    found = similar_documents(_table(spark, folder, "documents"), words=4, percent=85)
+    return found.withColumnRenamed("n_ngrams", "n_shingles")
