@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.components import components
 from tablewright.llm.frames import stored
 
-#: Part of a set, in percent, that the first filter looks at.
+#: Part of a set, in percent, that the first filter looks at, at least.
 FIRST = 20
 #: Orders that have to agree on a pair.
 ORDERS = 3
@@ -66,25 +66,29 @@ def _sets(text: Column, words: int, part: int) -> Column:
     return sets(text)
 
 
+def _first(percent: int) -> int:
+    """Part of each set, in percent, that the first filter looks at."""
+    return max(FIRST, 100 - percent)
+
+
 def _spare(percent: int) -> Column:
     """How many of its ``n`` n-grams a linked set may have for itself."""
     return (F.col("n") - F.ceil(F.col("n") * percent / 100)).cast("int")
 
 
-def _met(rows: DataFrame, *by: str) -> DataFrame:
-    """What rows of different ``key`` have in common, with their number and the
-    smallest key among them."""
-    found = rows.groupBy(*by).agg(F.min("key").alias("hub"), F.max("key").alias("last"), F.count("*").alias("rows"))
-    return found.where("hub < last").drop("last")
+def _shared(rows: DataFrame) -> DataFrame:
+    """The n-grams that several sets have, and how many: ``ngram, rows``.  Every
+    set names an n-gram once."""
+    return rows.groupBy("ngram").agg(F.count("*").alias("rows")).where("rows > 1")
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """The ``row`` of each set that may be linked, from the n-grams with the
+    """The ``key`` of each set that may be linked, from the n-grams with the
     smallest hashes."""
-    needed = F.size("ngrams") - _spare(percent)
-    rows = sets.select("key", "row", needed.alias("needed"), F.explode("ngrams").alias("ngram"))
-    shared = rows.join(_met(rows.select("key", "ngram"), "ngram").select("ngram"), "ngram")
-    return shared.groupBy("key", "row", "needed").count().where("count >= needed").select("row")
+    rows = sets.select("key", F.explode("ngrams").alias("ngram"))
+    shared = rows.join(_shared(rows).select("ngram"), "ngram").groupBy("key").agg(F.count("*").alias("shared"))
+    needed = F.ceil(F.col("n") * _first(percent) / 100) - _spare(percent)
+    return shared.join(sets.select("key", "n"), "key").where(F.col("shared") >= needed).select("key")
 
 
 def _cells(sets: DataFrame, percent: int) -> DataFrame:
@@ -97,7 +101,8 @@ def _cells(sets: DataFrame, percent: int) -> DataFrame:
         ranked = F.transform("shared", lambda x: F.struct(x["rarity"], F.xxhash64(F.lit(order), x["ngram"]), x["ngram"].alias("ngram")))
         prefix = F.slice(F.array_sort(ranked), F.lit(1), width)
         rows = sets.withColumn("found", F.explode(prefix)).select("key", F.col("found.ngram").alias("ngram")).join(cells, "key")
-        links = rows.join(_met(rows, "cell", "ngram"), ["cell", "ngram"]).where("key <> hub")
+        hubs = rows.groupBy("cell", "ngram").agg(F.min("key").alias("hub"))
+        links = rows.join(hubs, ["cell", "ngram"]).where("key <> hub")
         cells = components(links, "key", "hub").select(F.col("node").alias("key"), F.col("root").alias("cell"))
     return cells
 
@@ -164,22 +169,23 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     alike but differ in their sets.  Copies are one set.
     """
     row = F.xxhash64("doc_id", "text")
-    found = docs.select("doc_id", row.alias("row"), _sets(F.col("text"), words, max(FIRST, 100 - percent)).alias("set"))
+    found = docs.select("doc_id", row.alias("row"), _sets(F.col("text"), words, _first(percent)).alias("set"))
     found = stored(found.select("doc_id", "row", "set.*"))
-    once = found.where("key is not null").groupBy("key").agg(F.first(F.struct("row", "n", "ngrams")).alias("set"))
-    rows = stored(_candidates(once.select("key", "set.*"), percent)).distinct()
+    filled = found.where("key is not null")
+    once = filled.groupBy("key").agg(F.first(F.struct("n", "ngrams")).alias("set")).select("key", "set.*")
+    rows = stored(filled.groupBy("key").agg(F.min("row").alias("row")).join(_candidates(once, percent), "key").select("row"))
     if rows.count() <= BROADCAST_ROWS:
         rows = F.broadcast(rows)
     again = docs.select(row.alias("row"), "text").join(rows, "row", "left_semi")
     whole = again.select(_sets(F.col("text"), words, 100).alias("set")).select("set.*").dropDuplicates(["key"])
     whole = stored(whole)
     ngrams = whole.select("key", "n", F.explode("ngrams").alias("ngram"))
-    rarity = _met(ngrams, "ngram").select("ngram", F.floor(F.log2("rows")).alias("rarity"))
+    rarity = _shared(ngrams).select("ngram", F.floor(F.log2("rows")).alias("rarity"))
     shared = ngrams.join(rarity, "ngram").groupBy("key", "n").agg(F.collect_list(F.struct("rarity", "ngram")).alias("shared"))
     sets = stored(shared.where(F.col("n") - F.size("shared") <= _spare(percent)))
     roots = components(_links(sets, _cells(sets, percent), percent), "a", "b").withColumnRenamed("node", "key")
 
-    lowest = found.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("low"))
+    lowest = filled.groupBy("key").agg(F.min("doc_id").alias("low"))
     lowest = lowest.join(roots, "key", "left")
     reached = lowest.where("root is not null").groupBy("root").agg(F.min("low").alias("reached"))
     named = lowest.join(reached, "root", "left").select("key", F.coalesce("reached", "low").alias("component"))
