@@ -20,7 +20,7 @@ to the key's next one.  No task ever holds a whole key's history.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -255,6 +255,109 @@ def build_value_history(
     )
 
 
+def _holds(condition: str | None) -> Column:
+    """The SQL ``condition`` as a column; NULL and no condition are false."""
+    return F.lit(False) if condition is None else F.coalesce(F.expr(condition), F.lit(False))
+
+
+def next_mark(df: DataFrame, order: str, marks: DataFrame, out: str, *, slices: int = DEFAULT_SLICES) -> DataFrame:
+    """Add column ``out``: the smallest value of ``marks`` (one column, typed like
+    ``order``) that is greater than ``order``, or NULL.
+
+    The marks are kept by slices of their range, each with the first mark of the
+    slices after it, so a row meets only the marks of its own slice.
+    """
+    name = marks.columns[0]
+    marks = marks.where(F.col(name).isNotNull()).distinct()
+    ordinal = _ordinal(df.schema[order].dataType, F.col(name))
+    low, high = (marks.agg(F.min(ordinal), F.max(ordinal)).first() if ordinal is not None else (0, 0))
+    if low is None:
+        return df.withColumn(out, F.lit(None).cast(df.schema[order].dataType))
+    bounds = (low, high)
+    every = df.sparkSession.range(-1, slices + 1).select(F.col("id").alias("_mark_slice"))
+    own = marks.groupBy(_slice(df.select(F.col(order).alias(name)), name, slices, bounds).alias("_mark_slice"))
+    own = own.agg(F.collect_list(name).alias("_marks"))
+    after = Window.orderBy("_mark_slice").rowsBetween(1, Window.unboundedFollowing)
+    table = every.join(own, "_mark_slice", "left").withColumn("_after", F.min(F.array_min("_marks")).over(after))
+    place = F.greatest(F.lit(-1), F.least(F.lit(slices), _slice(df, order, slices, bounds))).cast("long")
+    inside = F.array_min(F.filter("_marks", lambda mark: mark > F.col(order)))
+    found = df.withColumn("_mark_slice", place).join(table, "_mark_slice", "left")
+    return found.select(*[F.col(c) for c in df.columns], F.coalesce(inside, "_after").alias(out))
+
+
+def build_deletable_history(
+    changes: DataFrame,
+    keys: Sequence[str] = ("id",),
+    sequence: str = "ingesttime",
+    *,
+    delete_when: str | None = None,
+    truncate_when: str | None = None,
+    slices: int = DEFAULT_SLICES,
+    heavy_rows: int = DEFAULT_HEAVY_ROWS,
+) -> DataFrame:
+    """Type-2 history of ``changes`` some of which remove rows.
+
+    A change for which ``delete_when`` holds closes its key's version and opens
+    none; one for which ``truncate_when`` holds closes all versions that began
+    before it, whatever its own key.  The key's next change opens a version
+    again, which leaves a gap.  Among changes that tie on key and sequence, the
+    greatest counts, delete or not (see :func:`collapse_versions`); it comes
+    after a truncate of the same sequence.
+    """
+    truncates = _holds(truncate_when)
+    history = build_history(changes.where(~truncates), keys, sequence, slices=slices, heavy_rows=heavy_rows)
+    history = history.where(~_holds(delete_when))
+    if truncate_when is None:
+        return history
+    marked = next_mark(history, VALID_FROM, changes.where(truncates).select(sequence), "_truncated", slices=slices)
+    return marked.withColumn(VALID_TO, F.least(VALID_TO, "_truncated")).drop("_truncated")
+
+
+def valid_versions(rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str, columns: Mapping[str, str]) -> DataFrame:
+    """``rows`` with the version of ``history`` that was valid for the row's
+    ``keys`` at its time ``at``: ``columns`` maps the names of new columns to
+    those of the history.
+
+    Every row stays, once; the new columns are NULL where no version was valid
+    and where a key is NULL.  A version is valid from ``valid_from`` on and before
+    ``valid_to``; versions of a key must not overlap.
+
+    Only the distinct times of each key meet its versions, in a running maximum
+    that splits keys with very many of them (see :func:`with_prior_max`).
+    """
+    keys = list(keys)
+    known = reduce(and_, [F.col(f"`{k}`").isNotNull() for k in keys])
+    carried = [F.col(f"`{c}`").alias(f"c{n}") for n, c in enumerate(columns.values())]
+    version = F.struct(VALID_FROM, VALID_TO, *carried)
+    starts = history.where(known).select(*keys, F.col(VALID_FROM).alias("_at"), version.alias("_version"))
+    times = rows.where(known & F.col(at).isNotNull()).select(*keys, F.col(at).alias("_at")).distinct()
+    times = times.withColumn("_version", F.lit(None).cast(starts.schema["_version"].dataType))
+    points = starts.unionByName(times).groupBy(*keys, "_at").agg(F.max("_version").alias("_version"))
+    points = with_prior_max(points, keys, "_at", "_version", "_before")
+    points = points.select(*keys, "_at", F.coalesce("_version", "_before").alias("_version"))
+    points = points.where(F.col("_version").isNotNull())
+    same = [rows[k] == points[k] for k in keys] + [rows[at] == points["_at"]]
+    joined = rows.join(points, reduce(and_, same), "left")
+    ended = points["_version"][VALID_TO] <= rows[at]
+    new = [F.when(ended, None).otherwise(points["_version"][f"c{n}"]).alias(name) for n, name in enumerate(columns)]
+    return joined.select(*[rows[f"`{c}`"] for c in rows.columns], *new)
+
+
+def snapshot_changes(current: DataFrame, snapshot: DataFrame, keys: Sequence[str], at: Column) -> DataFrame:
+    """What a full ``snapshot`` changes against the ``current`` rows: ``op``
+    (``UPSERT`` for new and changed rows, ``DELETE`` for missing ones), the
+    snapshot's columns and ``at`` as column ``at``.  NULL equals NULL, in keys
+    and values.  Both sides have one row per key."""
+    columns = snapshot.columns
+    old = current.select(F.struct(*columns).alias("_old"))
+    new = snapshot.select(F.struct(*columns).alias("_new"))
+    same = reduce(and_, [F.col(f"_old.{k}").eqNullSafe(F.col(f"_new.{k}")) for k in keys])
+    joined = old.join(new, same, "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    row = lambda c: F.when(F.col("_new").isNull(), F.col(f"_old.{c}")).otherwise(F.col(f"_new.{c}")).alias(c)
+    op = F.when(F.col("_new").isNull(), "DELETE").otherwise("UPSERT")
+    return joined.select(op.alias("op"), *[row(c) for c in columns], at.alias("at"))
+
+
 def current_state(history: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The open version of every key."""
     current = history.where(F.col(VALID_TO).isNull())

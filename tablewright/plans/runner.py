@@ -9,7 +9,8 @@
 * ``apply_changes``: a triggered stream into a type-2 history table
   (:class:`HistorySink`), keyed by ``keys`` (default ``["id"]``) and sequenced
   by ``sequence_by`` (default ``"ingesttime"``); with ``tracked_columns``, only
-  their changes open a version;
+  their changes open a version; changes for which the SQL condition
+  ``delete_when`` or ``truncate_when`` holds close their key's version or all;
 * ``sql_table``: ``spark.sql`` over the filled-in text, stored as a
   materialized table (or an append table when the query is a stream);
 * ``CUSTOM``: a registered user function ``f(context, spec)`` returning a
@@ -445,6 +446,8 @@ class Pipeline:
             buckets=int(entry.get("buckets") or self.history_buckets),
             slices=self.history_slices,
             tracked=entry.get("tracked_columns") or (),
+            delete_when=entry.get("delete_when"),
+            truncate_when=entry.get("truncate_when"),
         )
         hist.check_input(stream.columns, keys, sequence)
         schema = sink.history_schema(stream.schema)

@@ -17,6 +17,9 @@ CHANGE_FEED_SCHEMA = (
 )
 EXT_VALUES_SCHEMA = "id BIGINT, value INT, ingesttime STRING"
 EXT_CHANGES_SCHEMA = "change_id BIGINT, id BIGINT, value INT, ingesttime TIMESTAMP, committed_at TIMESTAMP"
+CDC_CHANGES_SCHEMA = (
+    "change_id BIGINT, op STRING, id BIGINT, value INT, name STRING, ingesttime TIMESTAMP, committed_at TIMESTAMP"
+)
 
 # Spark's file streams skip files much older than the newest one seen.  Copied
 # and backfilled files keep their old times, so no age is too old here.
@@ -26,6 +29,7 @@ SCHEMAS = {
     "change_feed": CHANGE_FEED_SCHEMA,
     "ext_values": EXT_VALUES_SCHEMA,
     "ext_changes": EXT_CHANGES_SCHEMA,
+    "cdc_changes": CDC_CHANGES_SCHEMA,
 }
 
 

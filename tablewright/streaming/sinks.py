@@ -255,9 +255,14 @@ class HistorySink:
     what it overwrites.  Replays only add duplicate changes, which the rebuild
     collapses, so the history does not depend on batch splits, order or
     replays.  With ``tracked`` columns, only their changes open a version.
+
+    Changes for which ``delete_when`` holds close their key's version.  Those for
+    which ``truncate_when`` holds close all versions; they are stored in a bucket
+    of their own, which every rebuild reads, and touch all other buckets.
     """
 
     BUCKET = "_bucket"
+    TRUNCATES = -1
 
     def __init__(
         self,
@@ -273,7 +278,11 @@ class HistorySink:
         buckets: int = 16,
         slices: int = hist.DEFAULT_SLICES,
         tracked: Sequence[str] = (),
+        delete_when: str | None = None,
+        truncate_when: str | None = None,
     ):
+        if tracked and (delete_when or truncate_when):
+            raise ValueError(f"history table {table!r}: tracked columns do not go with deletes or truncates")
         self.spark = spark
         self.table = table
         self.path = path
@@ -281,6 +290,8 @@ class HistorySink:
         self.rules = rules
         self.log = log
         self.tracked = list(tracked)
+        self.delete_when = delete_when
+        self.truncate_when = truncate_when
         self.keys = list(keys)
         self.sequence = sequence
         self.buckets = buckets
@@ -291,10 +302,14 @@ class HistorySink:
 
     def run(self, stream: DataFrame) -> None:
         hist.check_input(stream.columns, [*self.keys, *self.tracked], self.sequence)
-        self._changes_schema = T.StructType([*stream.schema.fields, T.StructField(self.BUCKET, T.IntegerType())])
-        self._check_layout()
+        self.prepare(stream.schema)
         run_triggered(stream, self.process, self.checkpoint, self.table)
 
+    def prepare(self, schema: T.StructType) -> None:
+        """Get ready for :meth:`process` on changes of this schema."""
+        self._changes_schema = T.StructType([*schema.fields, T.StructField(self.BUCKET, T.IntegerType())])
+        self._check_layout()
+
     def _check_layout(self) -> None:
         """Refuse another number of buckets than the stored table has: a key's
         old and new changes would lie in different buckets."""
@@ -318,7 +333,8 @@ class HistorySink:
         )
 
     def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        own = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        return own if self.truncate_when is None else F.when(F.expr(self.truncate_when), self.TRUNCATES).otherwise(own)
 
     def process(self, df: DataFrame, batch_id: int) -> None:
         null_seq = F.lit(f"history table '{self.table}': sequence column '{self.sequence}' is NULL")
@@ -337,18 +353,30 @@ class HistorySink:
         touched = [r[0] for r in df.select(self._bucket().alias("b")).distinct().collect()]
         if not touched:
             return
+        if self.TRUNCATES in touched:
+            touched = list(range(self.buckets))
         stored = (
             self.spark.read.schema(self._changes_schema)
             .parquet(self.changes_path)
-            .where(F.col(self.BUCKET).isin(touched))
+            .where(F.col(self.BUCKET).isin([*touched, self.TRUNCATES] if self.truncate_when else touched))
         )
         if self.tracked:
             rebuilt = hist.build_value_history(stored, self.keys, self.sequence, self.tracked, slices=self.slices)
+        elif self.delete_when or self.truncate_when:
+            rebuilt = hist.build_deletable_history(
+                stored, self.keys, self.sequence, delete_when=self.delete_when, truncate_when=self.truncate_when, slices=self.slices
+            )
         else:
             rebuilt = hist.build_history(stored, self.keys, self.sequence, slices=self.slices)
+        written = Observation(f"buckets_{uuid.uuid4().hex}")
         (
-            rebuilt.write.mode("overwrite")
+            rebuilt.observe(written, F.collect_set(self.BUCKET).alias("buckets"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.BUCKET)
             .parquet(self.history_path)
         )
+        # A late delete can take a bucket's last version, which the write above
+        # leaves in place as it has no row for that bucket.
+        for bucket in set(touched) - set(written.get["buckets"]) if self.delete_when else ():
+            rebuilt.drop(self.BUCKET).limit(0).write.mode("overwrite").parquet(f"{self.history_path}/{self.BUCKET}={bucket}")

@@ -10,7 +10,7 @@ def rows(df):
     return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
-def duck_rows(sql, folder, tables=("change_feed", "ext_values", "ext_changes")):
+def duck_rows(sql, folder, tables=("change_feed", "ext_values", "ext_changes", "cdc_changes")):
     """Sorted tuples of a DuckDB statement over the landed tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
