@@ -95,15 +95,20 @@ def publish(
 
 def register_landed(spark: SparkSession, name: str, directory: str, file_name: str) -> None:
     """Register landed Parquet file(s) in ``directory`` matching ``file_name``
-    as an outside catalog table, readable as a batch or as a stream."""
+    as an outside catalog table, readable as a batch or as a stream.
+
+    A table of that name that something else made is used as it is."""
     database, _ = split_name(name)
     if database:
         ensure_database(spark, database)
     ident = _ident(name)
-    spark.sql(f"DROP TABLE IF EXISTS {ident}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "VIEW" or not is_own(spark, name):
+            return
+        spark.sql(f"DROP TABLE {ident}")
     spark.sql(
         f"CREATE TABLE {ident} USING parquet OPTIONS (pathGlobFilter {_quote(file_name)}) "
-        f"LOCATION {_quote(directory)}"
+        f"LOCATION {_quote(directory)} TBLPROPERTIES ({_quote(OWN_MARK)} = 'true')"
     )
 
 

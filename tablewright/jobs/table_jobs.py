@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from .. import catalog
 from ..functions.joins import left_columns_join
-from ..plans.runner import Context
-from ..plans.specs import append_only_template, sql_template
+from ..plans.runner import Context, Pipeline
+from ..plans.specs import append_only_template, sql_template, upsert_template
+from ..session import new_storage_root
 from ..sources import generated as gen
 from ..sources.landed import read_landed, stream_landed
 from .common import landed_stream, new_pipeline
@@ -358,3 +359,65 @@ SEED_ROWS_SQL = f"SELECT id, value, '{SEED_TIME_TEXT}' AS ingesttime FROM ext_va
 BRACES_SQL = "SELECT '{x}' AS s, count(*) AS n FROM change_feed"
 VALUE_COUNTS_SQL = "SELECT value, count(*) AS n FROM change_feed WHERE value < 50 GROUP BY value"
 CHECKED_SQL_SQL = "SELECT id, value, ingesttime FROM change_feed WHERE id IS NOT NULL"
+
+
+ALL_CHANGES_SQL = """
+SELECT 'change_feed' AS source_name, id, value, ingesttime FROM change_feed
+UNION ALL SELECT 'ext_changes', id, value, ingesttime FROM ext_changes
+"""
+
+
+def append_several_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """All changes of both systems in one append table.  The outside one joins in
+    after the first run, which neither repeats nor removes what is stored."""
+    catalog.register_landed(spark, "source_db.ext_changes", folder, "ext_changes.parquet")
+    root = new_storage_root(spark, "several-sources")
+    for sources in (["change_feed"], ["change_feed", "source_db.ext_changes"], ["change_feed", "source_db.ext_changes"]):
+        p = Pipeline(spark, root)
+        p.source("change_feed", landed_stream(folder, "change_feed"))
+        p.add(
+            {
+                "parent_template": append_only_template,
+                "target_table_name": "all_changes",
+                "source_table_names": sources,
+                "source_column": "source_name",
+                "columns": ["id", "value", "ingesttime"],
+                "comment": "Changes of every source system",
+            }
+        )
+        p.run()
+    return p.read("all_changes")
+
+
+def _rebuilt_counts(where: str) -> str:
+    accepted = f"FROM change_feed WHERE {where}"
+    return f"""
+SELECT 'bronze_table_1' AS table_name, (SELECT count(*) FROM change_feed) AS n
+UNION ALL SELECT 'bronze_table_2', (SELECT count(*) {accepted})
+UNION ALL SELECT 'silver_table_1', (SELECT count(*) FROM (SELECT DISTINCT id, ingesttime {accepted}))
+"""
+
+
+REBUILD_SQL = f"""
+SELECT table_name, a.n AS rows_before, b.n AS rows_after
+FROM ({_rebuilt_counts('value < 50')}) a JOIN ({_rebuilt_counts('value < 10')}) b USING (table_name)
+"""
+
+
+def rebuild_after_rule_change(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows do tables have before and after a stricter rule?  The table
+    with the rule and the history made from it are rebuilt, the plain copy is not."""
+    root = new_storage_root(spark, "rule-change")
+    counts = []
+    for rule, refresh in (("value < 50", []), ("value < 10", ["bronze_table_2"])):
+        p = Pipeline(spark, root)
+        p.source("streaming_source", landed_stream(folder, "change_feed"))
+        p.add_append_only_table("bronze_table_1", "streaming_source", comment="Every change row")
+        p.add_append_only_table("bronze_table_2", "streaming_source", comment="Accepted rows", expect_all_or_drop={"accepted": rule})
+        p.add({"parent_template": upsert_template, "target_table_name": "silver_table_1", "source_table_name": "bronze_table_2"})
+        p.run(refresh=refresh)
+        counts.append({row.table_name: row.row_count for row in p.row_counts().collect()})
+    before, after = counts
+    return spark.createDataFrame(
+        [(name, before[name], after[name]) for name in before], "table_name STRING, rows_before BIGINT, rows_after BIGINT"
+    )

@@ -25,6 +25,7 @@ resumes every stream from its checkpoint, so nothing is appended twice.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
@@ -46,6 +47,7 @@ from .sql_text import fill_sql
 FUNCTION = "FUNCTION"
 SOURCE = "SOURCE"
 QUALITY_LOG_TABLE = "quality_log"
+GENERATIONS = "table_name STRING, suffix STRING, number BIGINT"
 
 
 class TableError(RuntimeError):
@@ -116,6 +118,8 @@ class Pipeline:
         self._entries: list[dict] = []
         self._names: set[str] = set()
         self._built: dict[str, TableState] = {}
+        self._generations: dict[str, str] = {}
+        self._refreshed: set[str] = set()
         self.report: RunReport | None = None
         self.log: QualityLog | None = None
 
@@ -141,6 +145,26 @@ class Pipeline:
             self.add(spec)
         return self
 
+    def extend_from_files(self, path: str) -> Pipeline:
+        """Declare the specs in all JSON files under ``path``.  All are checked
+        first: a bad one raises an error that names its file, and none is
+        declared."""
+        found, names = [], set(self._names)
+        for file, spec in S.read_specs(self.spark, path):
+            try:
+                entry = S.normalize(spec, self.templates)
+                if entry["type"] == S.CUSTOM:
+                    self.functions.get(entry["function"])
+                if entry["target_table_name"].lower() in names:
+                    raise S.SpecError(f"table {entry['target_table_name']!r} is declared twice; a table has one writer")
+            except Exception as error:
+                raise S.SpecError(f"{file}: {error}") from error
+            names.add(entry["target_table_name"].lower())
+            found.append(entry)
+        for entry in found:
+            self._declare(entry)
+        return self
+
     def add_append_only_table(self, target_table_name: str, source_table_name: str, **options) -> Pipeline:
         """Declare an append table in one call; keyword options are forwarded
         into the spec."""
@@ -200,10 +224,10 @@ class Pipeline:
     # storage -----------------------------------------------------------
 
     def table_path(self, name: str) -> str:
-        return f"{self.root}/tables/{name.lower()}"
+        return f"{self.root}/tables/{name.lower()}{self._generations.get(name.lower(), '')}"
 
     def checkpoint_path(self, name: str) -> str:
-        return f"{self.root}/checkpoints/{name.lower()}"
+        return f"{self.root}/checkpoints/{name.lower()}{self._generations.get(name.lower(), '')}"
 
     @property
     def log_path(self) -> str:
@@ -283,13 +307,45 @@ class Pipeline:
 
     # run ---------------------------------------------------------------
 
-    def run(self) -> RunReport:
+    def _read_generations(self) -> dict[str, str]:
+        """The suffixes of the folders in which refreshed tables lie now."""
+        try:
+            rows = self.spark.read.schema(GENERATIONS).parquet(f"{self.root}/generations").collect()
+        except AnalysisException:
+            return {}
+        return {row.table_name: row.suffix for row in sorted(rows, key=lambda row: row.number)}
+
+    def _dependents(self, names: Iterable[str]) -> set[str]:
+        """``names`` and the streaming tables that are built from them.  Batch
+        tables are built anew on every run anyway."""
+        found = {name.lower() for name in names}
+        if unknown := found - self._names:
+            raise S.SpecError(f"cannot refresh {sorted(unknown)}: not part of this pipeline")
+        for entry in self._entries:
+            sources = [entry.get("source_table_name"), *(entry.get("source_table_names") or [])]
+            inside = {catalog.split_name(name)[1].lower() for name in sources if name and self._is_internal(name)}
+            if entry["type"] in (S.APPEND, S.HISTORY) and catalog.is_live(entry.get("source_schema") or "LIVE") and inside & found:
+                found.add(entry["target_table_name"].lower())
+            if entry["target_table_name"].lower() in found and entry.get("quarantine_table"):
+                found.add(entry["quarantine_table"].lower())
+        return found
+
+    def run(self, refresh: Iterable[str] = ()) -> RunReport:
         """Build every table in declared order; the first failure stops the
-        run and is raised after the report is filled in."""
+        run and is raised after the report is filled in.
+
+        Tables named in ``refresh``, and those streamed from them, are built anew
+        from all their input, as after a changed rule.  Each stays readable as it
+        was until its new contents are complete; if the run fails, the next one
+        goes on from the old contents.
+        """
         run_id = uuid.uuid4().hex
         self.report = RunReport(run_id)
         self.log = QualityLog(self.spark, self.log_path, run_id)
         self._built = {}
+        self._refreshed = self._dependents(refresh)
+        before = self._read_generations()
+        self._generations = before | {name: f"-{run_id[:12]}" for name in self._refreshed}
         catalog.ensure_database(self.spark, catalog.LIVE)
         catalog.drop_entries(self.spark, catalog.LIVE, self._names | {QUALITY_LOG_TABLE}, self.root)
         try:
@@ -305,6 +361,10 @@ class Pipeline:
                     self.report.error = failure or error
                     raise (failure or error) from error
                 self.report.status[name] = "done"
+            if self._refreshed:
+                now = time.time_ns()
+                made = self.spark.createDataFrame([(n, self._generations[n], now) for n in sorted(self._refreshed)], GENERATIONS)
+                made.coalesce(1).write.mode("append").parquet(f"{self.root}/generations")
         finally:
             if self.log.flush():
                 self._publish_log()
@@ -334,7 +394,9 @@ class Pipeline:
             self._built[name.lower()] = TableState(name, "source", build=entry["_build"])
             return
         context = Context(self)
-        if kind == S.APPEND:
+        if kind == S.APPEND and entry.get("source_table_names"):
+            self._write_append(entry, self._source_streams(entry))
+        elif kind == S.APPEND:
             self._write(entry, self._source_stream(entry))
         elif kind == S.HISTORY:
             self._write_history(entry, self._source_stream(entry))
@@ -349,6 +411,40 @@ class Pipeline:
         else:
             raise S.SpecError(f"table {name!r} has unknown type {kind!r}")
 
+    def _source_streams(self, entry: Mapping) -> dict[str, DataFrame]:
+        """The streams of an append table with several sources, by the sources'
+        names: the ``columns`` of the spec, and the name as ``source_column``."""
+        streams = {}
+        for source in entry["source_table_names"]:
+            stream = self._source_stream({**entry, "source_table_name": source})
+            tag = catalog.split_name(source)[1]
+            if tag.lower() in map(str.lower, streams):
+                raise S.SpecError(f"table {entry['target_table_name']!r} has two sources named {tag!r}")
+            columns = [F.col(f"`{c}`") for c in entry.get("columns") or stream.columns]
+            if entry.get("source_column"):
+                columns.insert(0, F.lit(tag).alias(entry["source_column"]))
+            streams[tag] = stream.select(*columns)
+        return streams
+
+    def _grown_schema(self, name: str, streams: Iterable[DataFrame]) -> StructType:
+        """The columns that an append table has stored so far and those that its
+        streams bring along now; stored rows read NULL in new columns."""
+        path = f"{self.root}/schemas/{name.lower()}{self._generations.get(name.lower(), '')}"
+        try:
+            stored = self.spark.read.parquet(path).schema
+        except AnalysisException:
+            stored = StructType()
+        fields = {f.name.lower(): f for f in stored}
+        for field_ in [f for stream in streams for f in stream.schema]:
+            known = fields.setdefault(field_.name.lower(), field_)
+            if known.dataType != field_.dataType:
+                raise S.SpecError(
+                    f"table {name!r}: column {field_.name!r} was {known.dataType.simpleString()} and is now {field_.dataType.simpleString()}"
+                )
+        if len(fields) > len(stored):
+            self.spark.createDataFrame([], StructType(list(fields.values()))).coalesce(1).write.mode("overwrite").parquet(path)
+        return StructType(list(fields.values()))
+
     def _source_stream(self, entry: Mapping) -> DataFrame:
         source = entry["source_table_name"]
         schema_name = entry.get("source_schema") or "LIVE"
@@ -361,7 +457,7 @@ class Pipeline:
         if df.isStreaming and entry.get("output_mode", "append") == "complete":
             self._write_snapshot(entry, df)
         elif df.isStreaming:
-            self._write_append(entry, df)
+            self._write_append(entry, {"": df})
         else:
             self._write_materialized(entry, df)
 
@@ -390,35 +486,52 @@ class Pipeline:
                 raise S.SpecError(f"table {name!r} has no result yet: its stream delivered no batch")
             self._built[name.lower()] = TableState(name, "materialized", None, self.spark.table(f"{catalog.LIVE}.{name}").schema)
 
-    def _write_append(self, entry: Mapping, stream: DataFrame) -> None:
+    def _write_append(self, entry: Mapping, streams: dict[str, DataFrame]) -> None:
+        """Run the streams one after the other, each with its own checkpoint and
+        its own folder of the table (the unnamed one uses the table's)."""
         name = entry["target_table_name"]
         path = self.table_path(name)
         rules = q.RuleSet.from_spec(entry)
-        schema = stream.schema
+        schema = self._grown_schema(name, streams.values())
         quarantine_name = entry.get("quarantine_table")
         quarantine_path = self.table_path(quarantine_name) if quarantine_name else None
         if quarantine_path:
             qschema = q.quarantine(self.spark.createDataFrame([], schema), rules.drop).schema
-        comment = entry.get("comment", "")
-        catalog.publish(self.spark, f"{catalog.LIVE}.{name}", schema, path, comment=comment, properties=self._properties(entry))
-        sink = AppendSink(
-            self.spark,
-            name,
-            path,
-            self.checkpoint_path(name),
-            rules,
-            self.log,
-            delivery_column=entry.get("delivery_column"),
-            quarantine_path=quarantine_path,
-        )
+
+        def publish() -> None:
+            properties = self._properties(entry)
+            catalog.publish(self.spark, f"{catalog.LIVE}.{name}", schema, path, comment=entry.get("comment", ""), properties=properties)
+
+        refreshed = name.lower() in self._refreshed
+        if not refreshed:
+            publish()
         state = TableState(name, "append", path, schema)
         self._built[name.lower()] = state
+        done = False
         try:
-            sink.run(stream)
-            state.has_files = sink.batches > 0
+            for source, stream in streams.items():
+                inside = f"/{source.lower()}" if source else ""
+                sink = AppendSink(
+                    self.spark,
+                    name,
+                    path + inside,
+                    self.checkpoint_path(name) + inside,
+                    rules,
+                    self.log,
+                    delivery_column=entry.get("delivery_column"),
+                    quarantine_path=quarantine_path + inside if quarantine_path else None,
+                )
+                sink.run(stream)
+                state.has_files = state.has_files or sink.batches > 0
+            done = True
         finally:
-            self.spark.catalog.refreshTable(f"{catalog.LIVE}.{name}")
-            if quarantine_path:
+            if not refreshed:
+                self.spark.catalog.refreshTable(f"{catalog.LIVE}.{name}")
+            elif done:
+                if not state.has_files:
+                    self._prepare_folder(path, schema)
+                publish()
+            if quarantine_path and (done or not refreshed):
                 catalog.publish(
                     self.spark,
                     f"{catalog.LIVE}.{quarantine_name}",
@@ -451,15 +564,19 @@ class Pipeline:
         )
         hist.check_input(stream.columns, keys, sequence)
         schema = sink.history_schema(stream.schema)
-        catalog.publish(
-            self.spark,
-            f"{catalog.LIVE}.{name}",
-            schema,
-            sink.history_path,
-            comment=entry.get("comment", ""),
-            properties=self._properties(entry),
-        )
+
+        def publish() -> None:
+            properties = self._properties(entry)
+            catalog.publish(
+                self.spark, f"{catalog.LIVE}.{name}", schema, sink.history_path, comment=entry.get("comment", ""), properties=properties
+            )
+
         self._built[name.lower()] = TableState(name, "history", path, schema)
+        if name.lower() in self._refreshed:
+            sink.run(stream)
+            publish()
+            return
+        publish()
         try:
             sink.run(stream)
         finally:

@@ -11,8 +11,11 @@ parent.  Neither the spec nor the template is modified.
 from __future__ import annotations
 
 import copy
+import json
 from collections.abc import Mapping
 
+from pyspark.sql import SparkSession
+
 APPEND = "append_only"
 HISTORY = "apply_changes"
 SQL = "sql_table"
@@ -123,7 +126,8 @@ def normalize(spec: Mapping, templates: Mapping[str, Mapping] | None = None) ->
     target_schema = flat.get("target_schema", "LIVE")
     if str(target_schema).lower() != "live":
         raise SpecError(f"table {name!r}: target_schema must be LIVE, got {target_schema!r}")
-    if canonical in (APPEND, HISTORY) and not flat.get("source_table_name"):
+    several = canonical == APPEND and flat.get("source_table_names")
+    if canonical in (APPEND, HISTORY) and not flat.get("source_table_name") and not several:
         raise SpecError(f"table {name!r} of type {canonical} needs source_table_name")
     if canonical == SQL and not flat.get("sql_query"):
         raise SpecError(f"table {name!r} needs sql_query")
@@ -149,3 +153,20 @@ def append_table_spec(target_table_name: str, source_table_name: str, **options)
     }
     spec.update(options)
     return spec
+
+
+def read_specs(spark: SparkSession, path: str) -> list[tuple[str, Mapping]]:
+    """The specs in all JSON files under ``path``, each with its file's name and
+    in the order of these.  A file holds one spec or a list of them."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    found = []
+    for name, text in sorted(files.select("_metadata.file_path", "value").collect()):
+        try:
+            content = json.loads(text)
+        except ValueError as error:
+            raise SpecError(f"{name}: no valid JSON: {error}") from error
+        for spec in content if isinstance(content, list) else [content]:
+            if not isinstance(spec, Mapping):
+                raise SpecError(f"{name}: a spec must be an object, got {spec!r}")
+            found.append((name, spec))
+    return found
