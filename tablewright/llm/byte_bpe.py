@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes as characters: none of these is white space or a control character.
 BYTE_CHARS = "".join(chr(0x100 + b) for b in range(256))
+#: Longer parts of a text are encoded each time; others are remembered, up to so
+#: many characters and ids in all.
+LONGEST, MOST = 40, 4_000_000
 #: Rows that a task hands back at a time, which bounds its memory.
 ROWS = 500
 
@@ -89,12 +92,12 @@ class Encoder:
     not met before are encoded together.
     """
 
-    def __init__(self, model: bytes, most: int = 200_000):
+    def __init__(self, model: bytes, most: int = MOST):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(SPLIT).findall
         self.inside_space = re.compile(r"\s (?:\s|\Z)").search
         self.known: dict[str, bytes] = {}
-        self.most = most
+        self.most = self.room = most
 
     def learn(self, parts: set[str]) -> None:
         """Remember the ids of each part of a text, as 32-bit numbers."""
@@ -107,6 +110,7 @@ class Encoder:
         }
         for part, own in zip(parts, tokens, strict=True):
             self.known[part] = b"".join(map(ids.__getitem__, own))
+            self.room -= len(part) + len(own)
 
     def __call__(self, text: str | None) -> np.ndarray:
         if not text:
@@ -115,12 +119,17 @@ class Encoder:
             parts = self.split(text)
         else:
             parts = text.replace(" ", "\0 ").split("\0") if "\0" not in text else self.split(text)
-        if new := set(parts).difference(self.known):
-            if len(self.known) + len(new) > self.most:
-                self.known.clear()
-                new = set(parts)
+        if self.room < 0:
+            self.known.clear()
+            self.room = self.most
+        new = set(parts).difference(self.known)
+        if new:
             self.learn(new)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32)
+        ids = np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32)
+        for part in new:
+            if len(part) > LONGEST:
+                del self.known[part]
+        return ids
 
 
 def encode(text: Column, tokens: list[bytes]) -> Column:

@@ -33,6 +33,11 @@ def fresh(df: DataFrame, *names: str) -> list[str]:
     return found
 
 
+def own_columns(df: DataFrame) -> list[Column]:
+    """The columns of ``df`` by name, whatever characters their names hold."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+
+
 def text_key(text: Column) -> Column:
     """A hash of the text that tells rows of one id with different texts apart."""
     return F.xxhash64(F.coalesce(text, F.lit("")), text.isNull())

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.frames import fresh, stored
+from tablewright.llm.frames import fresh, own_columns, stored
 
 #: Shorter lines are compared exactly only: an edit may well change their sense.
 LEAST_CHARS = 20
@@ -147,8 +147,8 @@ def repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
     later = near_lines(texts, edits).select(F.col("a").alias("id")).distinct()
     firsts = lines.groupBy("id").agg(F.min(F.struct(*place)).alias("first")).join(later, "id", "left_anti")
     own = firsts.groupBy(F.col("first.document").alias(key)).agg(F.collect_list("first.number").alias(kept))
-    split = F.split("text", "\n")
-    full = F.filter(F.sequence(F.lit(0), F.size(split) - 1), lambda i: F.trim(split[i]) != "")
+    numbers = F.transform(F.split("text", "\n"), lambda line, number: F.when(F.trim(line) != "", number))
+    full = F.filter(numbers, lambda number: number.isNotNull())
     none = F.array().cast("array<int>")
     found = F.when(F.col("text").isNull(), none).otherwise(F.array_except(full, F.coalesce(kept, none)))
     return docs.withColumn(key, document).join(own, key, "left").withColumn(repeated, found).drop(key, kept)
@@ -166,10 +166,12 @@ def without_repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
     split = F.split("text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col(repeated))
     shortened = F.size(repeated) > 0
-    text = F.when(shortened, F.array_join(F.transform(left, lambda i: split[i]), "\n")).otherwise(F.col("text"))
+    # the text is split once, as the only item of a list, and not for every line
+    rest = F.transform(F.array(split), lambda lines: F.array_join(F.transform(left, lambda i: lines[i]), "\n"))[0]
+    text = F.when(shortened, rest).otherwise(F.col("text"))
     cleaned = repeated_lines(docs, edits).withColumn("text", text)
     cleaned = cleaned.where(~shortened | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         changed = F.char_length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(shortened, changed).otherwise(F.col("n_chars")))
-    return cleaned.select(docs.columns)
+    return cleaned.select(own_columns(docs))

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.frames import WORD, fresh, stored
+from tablewright.llm.frames import WORD, fresh, own_columns, stored
 
-#: Slices of a source's key range that are summed apart.
-SLICES = 4096
+#: The plan of up to so many sources is broadcast; with more, documents are
+#: shuffled by source.
+BROADCAST_SOURCES = 100_000
 
 
 def budgets(sizes: DataFrame, weights: list[int], most: float) -> DataFrame:
@@ -86,6 +87,8 @@ def mix_sources(docs: DataFrame, weights: list[int] = (1, 2, 3), most: float = 3
         F.col(of)["target"].alias("target"),
         (F.col(of)["epochs"] * size + partly).cast("long").alias("taken"),
     )
+    if plan.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
     return docs.withColumn(name, group).join(plan, name).withColumn(mix, words).drop(name, of)
 
 
@@ -107,4 +110,4 @@ def mixed(docs: DataFrame, weights: list[int] = (1, 2, 3), most: float = 3.0, se
     )
     if "n_chars" in docs.columns:
         copies = copies.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return copies.select(docs.columns)
+    return copies.select(own_columns(docs))

@@ -9,7 +9,7 @@ class Remembered(dict):
     """``self[key]`` is ``make(key)``.  Long keys are not kept, and a full
     memory starts anew, so it stays small on any text."""
 
-    def __init__(self, make: Callable, most: int = 400_000, longest: int = 40):
+    def __init__(self, make: Callable, most: int = 100_000, longest: int = 40):
         super().__init__()
         self.make, self.most, self.longest = make, most, longest
 

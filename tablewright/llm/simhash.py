@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import components
-from tablewright.llm.frames import stored
+from tablewright.llm.frames import own_columns, stored
 
 #: Variants that are written out at a time, at most; each takes up to 100 bytes.
 GROUP_VARIANTS = 4_000_000
@@ -205,5 +205,5 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Da
     id are one document and go or stay together; rows without an id stay."""
     found = near_duplicates(docs.select("doc_id", "text"), shingle, max_bits)
     return docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(
-        docs.columns
+        own_columns(docs)
     )

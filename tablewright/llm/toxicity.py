@@ -21,7 +21,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.frames import fresh, stored
+from tablewright.llm.frames import fresh, own_columns, stored
 from tablewright.llm.remembered import Remembered
 
 #: Labelled documents that the model is fitted on, at most.
@@ -192,4 +192,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_
     )
     scored = docs.withColumn(dense, feature_column(F.col("text"), F.lit(PARTS), lexicons))
     scored = model.transform(scored.withColumn(vector, array_to_vector(dense))).withColumn(raw, chance)
-    return calibrated.transform(scored).select(*docs.columns, score)
+    return calibrated.transform(scored).select(*own_columns(docs), score)
