@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import byte_bpe
-from tablewright.llm.frames import fresh
+from tablewright.llm.frames import fresh, own_columns
 from tablewright.llm.line_dedup import without_repeated_lines
 from tablewright.llm.mixing import mixed
 from tablewright.llm.simhash import keep_one_of_each
@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are rather not toxic, judged by all labels there are."""
     (score,) = fresh(docs, "toxicity")
     scored = score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored.where(F.col(score) < 0.5).select(docs.columns)
+    return scored.where(F.col(score) < 0.5).select(own_columns(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
