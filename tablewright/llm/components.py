@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.frames import stored
 
+#: Up to so many links (16 bytes each) are followed within one task.
+LINKS_IN_ONE_TASK = 1_000_000
+
 
 def _lowest(pairs: DataFrame) -> DataFrame:
     """For each ``u``: the smallest of itself and its neighbours ``v``."""
@@ -50,3 +57,39 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
         before = now
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)
+
+
+def smallest_in_reach(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the links from ``a`` to ``b``, and the smallest node that each
+    can reach."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    root = np.arange(len(nodes))
+    while True:
+        low = np.minimum(root[a], root[b])
+        new = root.copy()
+        for end in (a, b, root[a], root[b]):
+            np.minimum.at(new, end, low)
+        new = new[new]  # halves the way to the root
+        if (new == root).all():
+            return nodes, nodes[root]
+        root = new
+
+
+def connected(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``node, root`` as from :func:`components`, for links between numbers.
+
+    A bounded number of links is followed within one task, which spares many
+    small jobs; more links are contracted by shuffles.
+    """
+    edges = stored(links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a <> b").distinct())
+    if edges.count() > LINKS_IN_ONE_TASK:
+        return components(edges, "a", "b")
+
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = [batch.to_numpy(np.int64) for batch in batches]
+        if found:
+            nodes, roots = smallest_in_reach(*np.concatenate(found).T)
+            yield pd.DataFrame({"node": nodes, "root": roots})
+
+    return stored(edges.coalesce(1).mapInPandas(follow, "node long, root long"))

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.components import components
+from tablewright.llm.components import connected
 from tablewright.llm.frames import stored
 
 #: Part of a set, in percent, that the first filter looks at, at least.
@@ -103,7 +103,7 @@ def _cells(sets: DataFrame, percent: int) -> DataFrame:
         rows = sets.withColumn("found", F.explode(prefix)).select("key", F.col("found.ngram").alias("ngram")).join(cells, "key")
         hubs = rows.groupBy("cell", "ngram").agg(F.min("key").alias("hub"))
         links = rows.join(hubs, ["cell", "ngram"]).where("key <> hub")
-        cells = components(links, "key", "hub").select(F.col("node").alias("key"), F.col("root").alias("cell"))
+        cells = connected(links, "key", "hub").select(F.col("node").alias("key"), F.col("root").alias("cell"))
     return cells
 
 
@@ -176,14 +176,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     rows = stored(filled.groupBy("key").agg(F.min("row").alias("row")).join(_candidates(once, percent), "key").select("row"))
     if rows.count() <= BROADCAST_ROWS:
         rows = F.broadcast(rows)
-    again = docs.select(row.alias("row"), "text").join(rows, "row", "left_semi")
-    whole = again.select(_sets(F.col("text"), words, 100).alias("set")).select("set.*").dropDuplicates(["key"])
-    whole = stored(whole)
+    again = docs.select(row.alias("row"), "text").join(rows, "row", "left_semi").dropDuplicates(["row"])
+    whole = stored(again.select(_sets(F.col("text"), words, 100).alias("set")).select("set.*"))
     ngrams = whole.select("key", "n", F.explode("ngrams").alias("ngram"))
     rarity = _shared(ngrams).select("ngram", F.floor(F.log2("rows")).alias("rarity"))
     shared = ngrams.join(rarity, "ngram").groupBy("key", "n").agg(F.collect_list(F.struct("rarity", "ngram")).alias("shared"))
     sets = stored(shared.where(F.col("n") - F.size("shared") <= _spare(percent)))
-    roots = components(_links(sets, _cells(sets, percent), percent), "a", "b").withColumnRenamed("node", "key")
+    roots = connected(_links(sets, _cells(sets, percent), percent), "a", "b").withColumnRenamed("node", "key")
 
     lowest = filled.groupBy("key").agg(F.min("doc_id").alias("low"))
     lowest = lowest.join(roots, "key", "left")

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tablewright.llm import ngram_join
+from tablewright.llm import components, ngram_join
 from tablewright.llm.ngram_join import similar_documents
 
 
@@ -46,9 +46,10 @@ def expected(rows, words, percent):
     return sorted(((d, len(s), lowest.get(g)) for (d, _), s, g in zip(rows, sets, group, strict=True)), key=str)
 
 
-@pytest.mark.parametrize("seed, words, percent, block", [(1, 4, 85, 2000), (2, 5, 80, 3), (3, 2, 50, 5)])
-def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, seed, words, percent, block):
+@pytest.mark.parametrize("seed, words, percent, block, links", [(1, 4, 85, 2000, 10**6), (2, 5, 80, 3, 10**6), (3, 2, 50, 5, 0)])
+def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, seed, words, percent, block, links):
     monkeypatch.setattr(ngram_join, "BLOCK", block)
+    monkeypatch.setattr(components, "LINKS_IN_ONE_TASK", links)
     rows = [(n * 37 % 1009, text) for n, text in enumerate(made_up_texts(seed))]
     rows += [(None, rows[4][1]), rows[7], rows[7], (None, None)]
     docs = spark.createDataFrame([(*row, 1, 2, 3) for row in rows], "doc_id long, text string, `key` int, row int, `a.b` int")
