@@ -169,10 +169,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     alike but differ in their sets.  Copies are one set.
     """
     row = F.xxhash64("doc_id", "text")
-    found = docs.select("doc_id", row.alias("row"), _sets(F.col("text"), words, _first(percent)).alias("set"))
-    found = stored(found.select("doc_id", "row", "set.*"))
+    sets = docs.select("doc_id", row.alias("row"), _sets(F.col("text"), words, _first(percent)).alias("set"))
+    sets = sets.select("doc_id", "row", "set.*")
+    found = stored(sets.drop("ngrams"))  # to hash all texts again takes less than to store their n-grams
     filled = found.where("key is not null")
-    once = filled.groupBy("key").agg(F.first(F.struct("n", "ngrams")).alias("set")).select("key", "set.*")
+    once = sets.where("key is not null").groupBy("key").agg(F.first(F.struct("n", "ngrams")).alias("set")).select("key", "set.*")
     rows = stored(filled.groupBy("key").agg(F.min("row").alias("row")).join(_candidates(once, percent), "key").select("row"))
     if rows.count() <= BROADCAST_ROWS:
         rows = F.broadcast(rows)
