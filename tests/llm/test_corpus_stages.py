@@ -4,7 +4,7 @@ import corpus_pipeline
 from pyspark.sql import functions as F
 from tests.llm.conftest import prose
 
-from tablewright.llm.line_dedup import without_repeated_lines
+from tablewright.llm.line_dedup import repeated_lines
 from tablewright.session import new_storage_root
 
 
@@ -27,6 +27,6 @@ def test_every_stage_takes_odd_documents(spark, odd_docs):
 
 def test_a_document_of_very_many_lines(spark):
     lines = [f"line number {n} of a made-up text" for n in range(100_000)]
-    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*lines[::2], "", "last words of the second text"]))], "doc_id long, text string")
-    got = {r.doc_id: r.text for r in without_repeated_lines(docs, edits=0).collect()}
-    assert got == {1: "\n".join(lines), 2: "\nlast words of the second text"}
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*lines[::2], "", "last words"]))], "doc_id long, text string")
+    got = {r.doc_id: r.repeated for r in repeated_lines(docs, edits=0).collect()}
+    assert got[1] == [] and sorted(got[2]) == list(range(50_000))
