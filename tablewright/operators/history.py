@@ -255,7 +255,7 @@ def build_value_history(
     )
 
 
-def _holds(condition: str | None) -> Column:
+def holds(condition: str | None) -> Column:
     """The SQL ``condition`` as a column; NULL and no condition are false."""
     return F.lit(False) if condition is None else F.coalesce(F.expr(condition), F.lit(False))
 
@@ -304,9 +304,9 @@ def build_deletable_history(
     greatest counts, delete or not (see :func:`collapse_versions`); it comes
     after a truncate of the same sequence.
     """
-    truncates = _holds(truncate_when)
+    truncates = holds(truncate_when)
     history = build_history(changes.where(~truncates), keys, sequence, slices=slices, heavy_rows=heavy_rows)
-    history = history.where(~_holds(delete_when))
+    history = history.where(~holds(delete_when))
     if truncate_when is None:
         return history
     marked = next_mark(history, VALID_FROM, changes.where(truncates).select(sequence), "_truncated", slices=slices)

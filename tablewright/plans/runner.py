@@ -11,6 +11,7 @@
   by ``sequence_by`` (default ``"ingesttime"``); with ``tracked_columns``, only
   their changes open a version; changes for which the SQL condition
   ``delete_when`` or ``truncate_when`` holds close their key's version or all;
+  with ``stored_as_scd_type`` 1, only the current row of each key is kept;
 * ``sql_table``: ``spark.sql`` over the filled-in text, stored as a
   materialized table (or an append table when the query is a stream);
 * ``CUSTOM``: a registered user function ``f(context, spec)`` returning a
@@ -561,6 +562,8 @@ class Pipeline:
             tracked=entry.get("tracked_columns") or (),
             delete_when=entry.get("delete_when"),
             truncate_when=entry.get("truncate_when"),
+            scd_type=int(entry.get("stored_as_scd_type") or 2),
+            ignore_null_updates=bool(entry.get("ignore_null_updates")),
         )
         hist.check_input(stream.columns, keys, sequence)
         schema = sink.history_schema(stream.schema)

@@ -129,6 +129,8 @@ def normalize(spec: Mapping, templates: Mapping[str, Mapping] | None = None) ->
     several = canonical == APPEND and flat.get("source_table_names")
     if canonical in (APPEND, HISTORY) and not flat.get("source_table_name") and not several:
         raise SpecError(f"table {name!r} of type {canonical} needs source_table_name")
+    if canonical == HISTORY and str(flat.get("stored_as_scd_type") or 2) not in ("1", "2"):
+        raise SpecError(f"table {name!r}: stored_as_scd_type must be 1 or 2, got {flat['stored_as_scd_type']!r}")
     if canonical == SQL and not flat.get("sql_query"):
         raise SpecError(f"table {name!r} needs sql_query")
     if canonical == SQL and str(flat.get("source_schema", "LIVE")).lower() != "live":

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from ..operators import history as hist
 from ..operators import quality as q
+from ..operators.current import build_current
 
 LOG_SCHEMA = (
     "run_id STRING, table_name STRING, rule STRING, mode STRING, batch_id BIGINT, "
@@ -259,6 +260,9 @@ class HistorySink:
     Changes for which ``delete_when`` holds close their key's version.  Those for
     which ``truncate_when`` holds close all versions; they are stored in a bucket
     of their own, which every rebuild reads, and touch all other buckets.
+
+    With ``scd_type`` 1 the table keeps only the current row of each key, in which
+    NULLs may leave columns as they were (``ignore_null_updates``).
     """
 
     BUCKET = "_bucket"
@@ -280,9 +284,13 @@ class HistorySink:
         tracked: Sequence[str] = (),
         delete_when: str | None = None,
         truncate_when: str | None = None,
+        scd_type: int = 2,
+        ignore_null_updates: bool = False,
     ):
-        if tracked and (delete_when or truncate_when):
-            raise ValueError(f"history table {table!r}: tracked columns do not go with deletes or truncates")
+        if tracked and (delete_when or truncate_when or scd_type == 1):
+            raise ValueError(f"history table {table!r}: tracked columns do not go with deletes, truncates or current rows")
+        if ignore_null_updates and scd_type != 1:
+            raise ValueError(f"history table {table!r}: only a table of current rows can ignore NULLs in updates")
         self.spark = spark
         self.table = table
         self.path = path
@@ -292,6 +300,8 @@ class HistorySink:
         self.tracked = list(tracked)
         self.delete_when = delete_when
         self.truncate_when = truncate_when
+        self.scd_type = scd_type
+        self.ignore_null_updates = ignore_null_updates
         self.keys = list(keys)
         self.sequence = sequence
         self.buckets = buckets
@@ -327,13 +337,18 @@ class HistorySink:
             )
 
     def history_schema(self, source_schema: T.StructType) -> T.StructType:
+        if self.scd_type == 1:
+            return source_schema
         seq_type = source_schema[self.sequence].dataType
         return T.StructType(
             [*source_schema.fields, T.StructField(hist.VALID_FROM, seq_type), T.StructField(hist.VALID_TO, seq_type)]
         )
 
+    def _key_bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
     def _bucket(self) -> F.Column:
-        own = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        own = self._key_bucket()
         return own if self.truncate_when is None else F.when(F.expr(self.truncate_when), self.TRUNCATES).otherwise(own)
 
     def process(self, df: DataFrame, batch_id: int) -> None:
@@ -360,7 +375,16 @@ class HistorySink:
             .parquet(self.changes_path)
             .where(F.col(self.BUCKET).isin([*touched, self.TRUNCATES] if self.truncate_when else touched))
         )
-        if self.tracked:
+        if self.scd_type == 1:
+            rebuilt = build_current(
+                stored.drop(self.BUCKET),
+                self.keys,
+                self.sequence,
+                delete_when=self.delete_when,
+                truncate_when=self.truncate_when,
+                ignore_null_updates=self.ignore_null_updates,
+            ).withColumn(self.BUCKET, self._key_bucket())
+        elif self.tracked:
             rebuilt = hist.build_value_history(stored, self.keys, self.sequence, self.tracked, slices=self.slices)
         elif self.delete_when or self.truncate_when:
             rebuilt = hist.build_deletable_history(
@@ -376,7 +400,7 @@ class HistorySink:
             .partitionBy(self.BUCKET)
             .parquet(self.history_path)
         )
-        # A late delete can take a bucket's last version, which the write above
+        # A late removal can take a bucket's last version, which the write above
         # leaves in place as it has no row for that bucket.
-        for bucket in set(touched) - set(written.get["buckets"]) if self.delete_when else ():
+        for bucket in set(touched) - set(written.get["buckets"]) if self.delete_when or self.scd_type == 1 else ():
             rebuilt.drop(self.BUCKET).limit(0).write.mode("overwrite").parquet(f"{self.history_path}/{self.BUCKET}={bucket}")
