@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import byte_bpe, token_counts
-from tablewright.llm.licences import scan_licences
+from tablewright.llm.licences import licence_lines, scan_licences
 from tablewright.llm.line_dedup import repeated_lines
 from tablewright.llm.mixing import mix_sources
 from tablewright.llm.ngram_join import similar_documents
@@ -73,6 +73,23 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", token_counts.token_count(F.col("text"), pieces).alias("n_tokens"))
 
 
+#: How much less an unknown character scores than the worst piece, in millionths.
+UNKNOWN_MILLIONTHS = 10_000_000
+
+
+def stored_vocabulary_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has in the vocabulary ``unigram_pieces``.  A
+    vocabulary has a fixed size, so all tasks get it whole."""
+    pieces = [tuple(row) for row in _table(spark, folder, "unigram_pieces").select("piece", "score").distinct().collect()]
+    count = token_counts.fewest_token_count(F.col("text"), pieces, UNKNOWN_MILLIONTHS)
+    return _table(spark, folder, "documents").select("doc_id", count.alias("tokens"))
+
+
+def document_licence_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of documents that grant a licence."""
+    return licence_lines(_table(spark, folder, "documents"))
+
+
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences named or quoted in each document."""
     return scan_licences(_table(spark, folder, "documents"))

@@ -204,3 +204,24 @@ def scan_licences(docs: DataFrame) -> DataFrame:
         matches.append(F.when(held, F.lit(licence)))
     licences = F.when(F.size("sentences") > 0, F.array_distinct(F.array_compact(F.array(*matches)))).otherwise(none)
     return ids.select("doc_id", licences.alias("licences"), "sentences")
+
+
+#: Notices that fill a line of their own, with the licence that each grants.
+NOTICE_LINES = {
+    "Released under the MIT License.": "MIT",
+    "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
+    "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+}
+
+
+def licence_lines(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
+    """``doc_id, line, licence`` for every line (counted from 1) that is one of the
+    ``notices`` and nothing else.  Case and white space around it do not matter.
+    NULL texts have no lines."""
+    known = {notice.lower(): licence for notice, licence in (NOTICE_LINES if notices is None else notices).items()}
+    table = F.create_map(*[F.lit(text) for pair in known.items() for text in pair])
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "content"))
+    notice = F.lower(F.btrim("content", F.lit(" \t\r\f\v")))
+    found = lines.select("doc_id", (F.col("at") + 1).cast("long").alias("line"), table[notice].alias("licence"))
+    return found.where("licence IS NOT NULL")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -86,6 +87,62 @@ def counter(pieces: list[tuple[str, float]]) -> Callable[[str | None], int]:
     return count_tokens
 
 
+def fewest_counter(pieces: list[tuple[str, int]], penalty: int) -> Callable[[str | None], int | None]:
+    """As :func:`counter`, for whole-number scores, which add up exactly: of the
+    cuts with the best score, the one with fewest tokens counts.
+
+    Words end at spaces, tabs and line ends only.  A character that is no piece
+    scores ``penalty`` less than the worst piece; a run of such characters is one
+    token.  NULL texts give None.
+    """
+    scores = dict(pieces)
+    automaton = ahocorasick.Automaton()
+    for piece, score in scores.items():
+        automaton.add_word(piece, (len(piece), score))
+    automaton.make_automaton()
+    unknown = min(scores.values()) - penalty
+
+    def tokens(word: str) -> int:
+        # for each length: the best score, and the fewest tokens that reach it with
+        # a piece at the end and with an unknown character at the end
+        best, known, strange = [0], [0], [math.inf]
+        matches = automaton.iter(word)
+        at, found = next(matches, (len(word), None))
+        for end, char in enumerate(word):
+            cuts = []
+            while at == end:
+                length, score = found
+                before = end + 1 - length
+                cuts.append((best[before] + score, min(known[before], strange[before]) + 1, math.inf))
+                at, found = next(matches, (len(word), None))
+            if char not in scores:
+                cuts.append((best[end] + unknown, math.inf, min(known[end] + 1, strange[end])))
+            top = max(cut[0] for cut in cuts)
+            best.append(top)
+            known.append(min(cut[1] for cut in cuts if cut[0] == top))
+            strange.append(min(cut[2] for cut in cuts if cut[0] == top))
+        return min(known[-1], strange[-1])
+
+    remembered = Remembered(lambda word: tokens(SPACE + word))
+
+    def count_tokens(text: str | None) -> int | None:
+        return None if text is None else sum(remembered[word] for word in re.split("[ \t\n\r]+", text) if word)
+
+    return count_tokens
+
+
+def fewest_token_count(text: Column, pieces: list[tuple[str, int]], penalty: int) -> Column:
+    """The number of tokens of each text by :func:`fewest_counter`; NULL for NULL."""
+
+    @F.pandas_udf("long")
+    def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        count = fewest_counter(pieces, penalty)
+        for texts in batches:
+            yield pd.Series([count(text) for text in texts], dtype="Int64")
+
+    return counts(text)
+
+
 def token_count(text: Column, pieces: list[tuple[str, float]]) -> Column:
     """The number of tokens of each text; 0 for NULL and empty texts."""
 

@@ -1,6 +1,8 @@
 """Token ids and counts must equal those of the tokenizer libraries."""
 
 import hashlib
+import itertools
+import random
 
 import tiktoken
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tablewright.llm import byte_bpe, token_counts
 from tablewright.llm.jobs import bpe_digests
+from tablewright.llm.licences import licence_lines
 
 # made up: white space of all kinds, several scripts, names of special tokens
 HARD = [
@@ -59,3 +62,38 @@ def test_count_column_takes_odd_documents(odd_docs):
     counted = odd_docs.select("text", token_counts.token_count(F.col("text"), pieces).alias("n"))
     assert {r.n for r in counted.where("text is null or text = ''").collect()} == {0}
     assert counted.where("length(trim(text)) > 0 and n = 0").count() == 0
+
+
+def test_fewest_tokens_against_all_cuts():
+    scores = {"▁": -3, "a": -2, "b": -2, "ab": -4, "▁a": -5, "ba": -3, "aba": -7, "xy": -1}
+    count = token_counts.fewest_counter([*scores.items(), ("a", -2)], 10)
+
+    def by_hand(word):
+        found = []
+        for cuts in itertools.product([False, True], repeat=len(word) - 1):
+            ends = [i + 1 for i, cut in enumerate(cuts) if cut] + [len(word)]
+            parts = [word[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+            if all(part in scores or len(part) == 1 for part in parts):
+                kinds = [part in scores for part in parts]
+                tokens = sum(kind or i == 0 or kinds[i - 1] for i, kind in enumerate(kinds))
+                found.append((-sum(scores.get(part, min(scores.values()) - 10) for part in parts), tokens))
+        return min(found)[1]
+
+    choose = random.Random(5)
+    for _ in range(300):
+        words = ["".join(choose.choices("abxyé", k=choose.randint(1, 7))) for _ in range(3)]
+        assert count(" \n".join(words) + "\t") == sum(by_hand("▁" + word) for word in words), words
+    assert (count(None), count(""), count(" \r\n")) == (None, 0, 0)
+
+
+def test_fewest_token_column_takes_odd_documents(odd_docs):
+    counted = odd_docs.select("text", token_counts.fewest_token_count(F.col("text"), [("▁", -1), ("a", -5)], 10).alias("n"))
+    assert all((r.text is None) == (r.n is None) and (r.n or 0) >= 0 for r in counted.collect())
+    assert counted.where("n = 0").count() == 2
+
+
+def test_licence_lines(spark, odd_docs):
+    text = "Made up\n\n  RELEASED under the MIT license.\t\r\nSee: Released under the MIT License.\nLicensed under CC BY-NC 4.0."
+    docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "released under the mit license")], "doc_id long, text string")
+    assert sorted(map(tuple, licence_lines(docs).collect())) == [(1, 3, "MIT"), (1, 5, "CC-BY-NC-4.0")]
+    assert licence_lines(odd_docs).count() == 0
