@@ -14,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from .sources.landed import file_or_folder
+
 LIVE = "live"
 
 # Marks the entries that this library made; no other is ever replaced or dropped.
@@ -94,8 +96,9 @@ def publish(
 
 
 def register_landed(spark: SparkSession, name: str, directory: str, file_name: str) -> None:
-    """Register landed Parquet file(s) in ``directory`` matching ``file_name``
-    as an outside catalog table, readable as a batch or as a stream.
+    """Register the landed Parquet in ``directory`` whose name matches
+    ``file_name``, files or folders of files, as an outside catalog table,
+    readable as a batch or as a stream.
 
     A table of that name that something else made is used as it is."""
     database, _ = split_name(name)
@@ -106,9 +109,10 @@ def register_landed(spark: SparkSession, name: str, directory: str, file_name: s
         if spark.catalog.getTable(name).tableType == "VIEW" or not is_own(spark, name):
             return
         spark.sql(f"DROP TABLE {ident}")
+    location = file_or_folder(f"{directory.rstrip('/')}/{file_name}")
     spark.sql(
-        f"CREATE TABLE {ident} USING parquet OPTIONS (pathGlobFilter {_quote(file_name)}) "
-        f"LOCATION {_quote(directory)} TBLPROPERTIES ({_quote(OWN_MARK)} = 'true')"
+        f"CREATE TABLE {ident} USING parquet LOCATION {_quote(location)} "
+        f"TBLPROPERTIES ({_quote(OWN_MARK)} = 'true')"
     )
 
 

@@ -1,10 +1,9 @@
 """Landed input tables, read as a batch or as a stream with declared schemas.
 
-Landed data is Parquet in a folder.  A table is either one file
-``<folder>/<name>.parquet`` or a folder ``<folder>/<name>/`` of files that new
-deliveries add to.  Streams are always read with the declared schema (a file
-stream cannot infer one safely), and a single file is streamed by reading its
-folder with a file-name filter, because a stream source must be a folder.
+Landed data is Parquet in a folder.  A table is ``<folder>/<name>.parquet``, which
+is one file or, as Spark writes it, a folder of files; or it is a folder
+``<folder>/<name>/`` of files that new deliveries add to.  Streams are always read
+with the declared schema (a file stream cannot infer one safely).
 """
 
 from __future__ import annotations
@@ -46,6 +45,12 @@ def read_landed(spark: SparkSession, folder: str, name: str, schema: str | None
     return spark.read.schema(_schema(name, schema)).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def file_or_folder(path: str) -> str:
+    """A pattern that only ``path`` matches.  A stream source named by its plain
+    path must be a folder; named by a pattern, it may be a single file too."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_landed(
     spark: SparkSession,
     folder: str,
@@ -55,11 +60,10 @@ def stream_landed(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream of landed table ``name`` stored as ``folder/name.parquet``."""
-    reader = spark.readStream.schema(_schema(name, schema)).option("pathGlobFilter", f"{name}.parquet")
-    reader = reader.option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.schema(_schema(name, schema)).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder.rstrip("/"))
+    return reader.parquet(file_or_folder(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def stream_deliveries(
