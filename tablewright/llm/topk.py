@@ -1,10 +1,11 @@
 """Exact nearest vectors by integer inner product, from an impact-ordered index.
 
-Each task holds a block of vectors and a block of queries.  Postings of a
-dimension are ordered by value, so those with about the same impact on a query
-form one run.  Runs are added up from the greatest impact down, until the
-vectors that can still be among the best are proven to be few; these are then
-scored exactly.
+Each task holds a block of vectors and a block of queries.  The vectors are
+ordered by the dimension in which they have most impact, and cut into segments
+that know the greatest and least value of every dimension.  These bound the
+scores that a segment can give.  Queries are ordered the same way and asked in
+batches of similar ones, the most promising segments first; a query passes over
+the segments that can no longer change its best scores.
 """
 
 from __future__ import annotations
@@ -14,53 +15,62 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors and queries that one task handles at a time.
-VECTOR_BLOCK, QUERY_BLOCK = 8192, 512
-#: Impact levels of a query; each is one run of postings in every dimension.
-LEVELS = 12
+#: Vectors and queries that one task handles at a time.  Small tables are cut
+#: into up to SPREAD blocks, large ones into blocks of at most VECTOR_BLOCK.
+VECTOR_BLOCK, QUERY_BLOCK = 65_536, 16_384
+SMALL_BLOCK, SPREAD = 8192, 64
+#: Vectors of a segment, and queries that are asked together.
+SEGMENT, BATCH = 512, 256
+
+
+def impact_order(vectors: np.ndarray) -> np.ndarray:
+    """Positions of ``vectors`` by the signed dimension in which each has most
+    impact, and by that impact."""
+    rows = np.arange(len(vectors))
+    most = np.abs(vectors).argmax(axis=1)
+    value = vectors[rows, most]
+    return np.lexsort((value, most))
 
 
 class ImpactIndex:
-    """Postings of a block of integer vectors, ordered by value per dimension."""
+    """Segments of a block of integer vectors in impact order.
+
+    Numbers are doubles where these are exact for all sums, which is faster.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable").T.copy()
-        self.values = np.take_along_axis(vectors.T, self.order, axis=1)
-
-    def best(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best vectors other than ``own``.
-
-        Impacts are counted from the least one of their dimension, so what is
-        not yet added can only raise a score, by at most the current level for
-        each dimension that is missing.
-        """
-        others = self.ids != own
-        rows = self.possible(query, k, others) if others.sum() > k else np.nonzero(others)[0]
-        scores = self.vectors[rows] @ query
-        top = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows][top], scores[top]
-
-    def possible(self, query: np.ndarray, k: int, others: np.ndarray) -> np.ndarray:
-        """Positions of all vectors that may be among the ``k`` best."""
-        impacts, order = self.values * query[:, None], self.order.copy()
-        falling = query < 0
-        impacts[falling], order[falling] = impacts[falling, ::-1], order[falling, ::-1]
-        impacts -= impacts[:, :1]
-        total, missing = np.zeros(len(others), np.int64), np.full(len(others), len(query))
-        widest, until = int(impacts[:, -1].max(initial=0)), [len(others)] * len(query)
-        for level in [widest * part // LEVELS for part in range(LEVELS - 1, 0, -1)] + [-1]:
-            for d in range(len(query)):
-                start = int(np.searchsorted(impacts[d], level, side="right"))
-                run = order[d, start : until[d]]
-                total[run] += impacts[d, start : until[d]]
-                missing[run] -= 1
-                until[d] = start
-            floor = np.partition(total[others], -k)[-k]
-            may = others & (total + missing * max(level, 0) >= floor)
-            if may.sum() <= max(4 * k, len(others) // 64):
-                break
-        return np.nonzero(may)[0]
+        order = impact_order(vectors)
+        cuts = range(0, len(order), SEGMENT)
+        self.segments = [(ids[order[at : at + SEGMENT]], vectors[order[at : at + SEGMENT]]) for at in cuts]
+        self.greatest = np.stack([rows.max(axis=0) for _, rows in self.segments])
+        self.least = np.stack([rows.min(axis=0) for _, rows in self.segments])
+
+    def best(self, own: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each query the ``k`` best vectors with other ids than its ``own``:
+        positions of the queries, ids and scores."""
+        nothing = -np.inf if queries.dtype == np.float64 else np.iinfo(np.int64).min
+        bounds = np.maximum(queries, 0) @ self.greatest.T + np.minimum(queries, 0) @ self.least.T
+        floor = np.full(len(queries), nothing)
+        asks, ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.dtype)
+        for segment in np.argsort(-bounds.max(axis=0), kind="stable"):
+            open_ = np.nonzero(bounds[:, segment] >= floor)[0]
+            if not len(open_):
+                continue
+            names, rows = self.segments[segment]
+            found = queries[open_] @ rows.T
+            found[own[open_, None] == names] = nothing
+            if len(names) > k:
+                floor[open_] = np.maximum(floor[open_], np.partition(found, -k, axis=1)[:, -k])
+            query, row = np.nonzero((found >= floor[open_, None]) & (found > nothing))
+            asks = np.concatenate([asks, open_[query]])
+            ids, scores = np.concatenate([ids, names[row]]), np.concatenate([scores, found[query, row]])
+            order = np.lexsort((ids, -scores, asks))
+            asks, ids, scores = asks[order], ids[order], scores[order]
+            rank = np.arange(len(asks)) - np.searchsorted(asks, asks)
+            last = rank == k - 1
+            floor[asks[last]] = scores[last]
+            asks, ids, scores = asks[rank < k], ids[rank < k], scores[rank < k]
+        return asks, ids, scores
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -87,7 +97,8 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256)
         return usable.select("vec_id", digits.alias("vector")).distinct()
 
     vectors, asked = whole(table), whole(queries)
-    vector_blocks = max(1, -(-vectors.count() // VECTOR_BLOCK))
+    rows = vectors.count()
+    vector_blocks = max(1, -(-rows // VECTOR_BLOCK), min(SPREAD, -(-rows // SMALL_BLOCK)))
     query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     block = lambda blocks: F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))
@@ -95,14 +106,18 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256)
     right = asked.withColumn("q", block(query_blocks)).withColumn("v", every(vector_blocks))
 
     def search(rows: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
         if len(rows) and len(wanted):
             both = _matrix(pd.concat([rows["vector"], wanted["vector"]]))
+            if both.shape[1] * float(np.abs(both).max()) ** 2 < 2**53:
+                both = both.astype(np.float64)
             index = ImpactIndex(rows["vec_id"].to_numpy(), both[: len(rows)])
-            for own, query in zip(wanted["vec_id"], both[len(rows) :], strict=True):
-                ids, scores = index.best(own, query, k)
-                found.append(pd.DataFrame({"query_id": own, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            own, queries = wanted["vec_id"].to_numpy(), both[len(rows) :]
+            order = impact_order(queries)
+            for batch in (order[at : at + BATCH] for at in range(0, len(order), BATCH)):
+                asks, ids, scores = index.best(own[batch], queries[batch], k)
+                found.append(pd.DataFrame({"query_id": own[batch][asks], "vec_id": ids, "score": scores.astype(np.int64)}))
+        return pd.concat(found)
 
     best = (
         left.groupBy("v", "q")

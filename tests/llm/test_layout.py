@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from tablewright.llm import topk
 from tablewright.llm.licences import scan_licences
 from tablewright.llm.mixing import mix_sources, mixed
 from tablewright.llm.paragraph_sketch import compare_versions, likeness
@@ -151,6 +152,48 @@ def test_nearest_equals_brute_force(spark):
     assert nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_nearest_over_many_blocks_and_numbers(spark, monkeypatch):
+    for name, value in {"SMALL_BLOCK": 300, "QUERY_BLOCK": 20, "BATCH": 7}.items():
+        monkeypatch.setattr(topk, name, value)
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(8, 12)) / 3
+    for scale in (256, 1 << 28):  # sums of the greater numbers are not exact as doubles
+        vectors = centres[rng.integers(8, size=900)] + rng.normal(size=(900, 12)) / 50
+        vectors[200:260] = vectors[0]
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        whole = np.floor(scale * vectors).astype("int64")
+        found = [tuple(r) for r in nearest(table, table.where("vec_id % 20 = 0"), 5, scale).orderBy("query_id", "rank").collect()]
+        expected = []
+        for query in range(0, 900, 20):
+            scores = whole @ whole[query]
+            best = sorted((i for i in range(900) if i != query), key=lambda i: (-scores[i], i))[:5]
+            expected += [(query, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
+        assert found == expected
+
+
+def test_index_of_many_segments_equals_brute_force(monkeypatch):
+    monkeypatch.setattr(topk, "SEGMENT", 16)
+    rng = np.random.default_rng(4)
+    for kind in ("float64", "int64"):
+        vectors = rng.integers(-3, 4, size=(500, 6)).astype(kind)  # many ties
+        ids = rng.permutation(500) * 3
+        asks, found, scores = topk.ImpactIndex(ids, vectors).best(ids[:90], vectors[:90], 5)
+        for query in range(90):
+            all_scores = vectors @ vectors[query]
+            best = sorted((-s, i) for i, s in zip(ids, all_scores, strict=True) if i != ids[query])[:5]
+            assert [(-s, i) for i, s in zip(found[asks == query], scores[asks == query], strict=True)] == best
+
+
+def test_similar_queries_pass_over_most_segments():
+    rng = np.random.default_rng(3)
+    vectors = np.floor(256 * np.repeat(np.eye(32), 512, axis=0) + rng.normal(size=(32 * 512, 32)))
+    index = topk.ImpactIndex(np.arange(len(vectors)), vectors)
+    visited = []
+    index.segments = type("Seen", (list,), {"__getitem__": lambda self, at: visited.append(at) or list.__getitem__(self, at)})(index.segments)
+    index.best(np.arange(100), vectors[:100], 5)
+    assert len(set(visited)) == 1
+
+
 def test_likeness_equals_set_comparison(spark):
     random.seed(4)
     pairs = []
