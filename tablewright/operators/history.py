@@ -9,12 +9,15 @@ keeps the greatest of them by the remaining columns in schema order, NULLs
 lowest, so the result never depends on arrival order, batch splits or
 replays.
 
-Skew: one key may carry a large share of all changes.  Ties are collapsed with
-a grouped ``max`` that Spark pre-aggregates on the map side, so a hot key's
-repeats never cross the shuffle.  The "next sequence of the same key" is then
-computed per ``(key, slice)``, where a slice is one of a fixed number of equal
-ranges of the sequence; one summary row per ``(key, slice)`` links each slice
-to the key's next one.  No task ever holds a whole key's history.
+Most keys have few changes.  These are dealt by key once, and both the ties and
+the "next sequence of the same key" are settled where they lie.
+
+Skew: one key may carry a large share of all changes.  Ties of such heavy keys
+are collapsed with a grouped ``max`` that Spark pre-aggregates on the map side,
+so their repeats never cross the shuffle.  The next sequence is then computed per
+``(key, slice)``, where a slice is one of a fixed number of equal ranges of the
+sequence; one summary row per ``(key, slice)`` links each slice to the key's next
+one.  No task ever holds a heavy key's whole history.
 """
 
 from __future__ import annotations
@@ -205,9 +208,19 @@ def build_history(
             F.lit(True)
         )
     )
-    versions = collapse_versions(checked, keys, sequence)
-    nexted = with_next(versions, keys, sequence, VALID_TO, slices=slices, heavy_rows=heavy_rows, counted=changes)
-    return nexted.select(
+    heavy = heavy_keys(changes, keys, heavy_rows) if heavy_rows > 0 else None
+    parts = []
+    if heavy is not None:
+        light = checked
+        if not heavy.isEmpty():
+            marked = _mark_heavy(checked, keys, heavy)
+            light, checked = marked.where(~F.col("_heavy")).drop("_heavy"), marked.where("_heavy").drop("_heavy")
+        versions = collapse_versions(light.repartition(*keys), keys, sequence)
+        parts.append(versions.withColumn(VALID_TO, F.lead(sequence).over(Window.partitionBy(*keys).orderBy(sequence))))
+    if heavy is None or not heavy.isEmpty():
+        versions = collapse_versions(checked, keys, sequence)
+        parts.append(with_next(versions, keys, sequence, VALID_TO, slices=slices, heavy_rows=0))
+    return reduce(DataFrame.unionByName, parts).select(
         *[F.col(c) for c in changes.columns],
         F.col(sequence).alias(VALID_FROM),
         F.col(VALID_TO),

@@ -36,6 +36,10 @@ LOG_SCHEMA = (
     "delivery BIGINT, passed BIGINT, failed BIGINT"
 )
 
+# Stored tables are written once and read often; this takes a quarter less room
+# than Spark's default.
+COMPRESSION = "zstd"
+
 
 def batch_folder(path: str, batch_id: int) -> str:
     """Folder of one micro-batch's output inside a table folder."""
@@ -163,13 +167,14 @@ class AppendSink:
         self.batches += 1
         out = batch_folder(self.path, batch_id)
         if not self.rules:
-            df.write.mode("overwrite").parquet(out)
+            df.write.mode("overwrite").option("compression", COMPRESSION).parquet(out)
             return
         if self.delivery_column is not None:
             self._process_deliveries(df, batch_id, out)
             return
         observation = Observation(f"rules_{uuid.uuid4().hex}")
-        q.enforce(df, self.table, self.rules, observation).write.mode("overwrite").parquet(out)
+        kept = q.enforce(df, self.table, self.rules, observation)
+        kept.write.mode("overwrite").option("compression", COMPRESSION).parquet(out)
         if self.log is not None:
             self.log.append_rows(q.observed_metrics(self.table, self.rules, observation.get), batch_id)
         self._quarantine(df, batch_id)
@@ -200,7 +205,7 @@ class AppendSink:
                 failure = q.ExpectationFailed(self.table, name, f"first broken at {column} = {first}")
         if self.log is not None:
             self.log.append_frame(q.metrics_by(scope, self.table, self.rules, column), batch_id, column)
-        q.kept(committed, self.rules.drop).write.mode("overwrite").parquet(out)
+        q.kept(committed, self.rules.drop).write.mode("overwrite").option("compression", COMPRESSION).parquet(out)
         self._quarantine(committed, batch_id)
         if failure is not None:
             raise failure
@@ -358,9 +363,8 @@ class HistorySink:
         accepted = kept.where(F.when(F.col(self.sequence).isNull(), F.raise_error(null_seq)).otherwise(F.lit(True)))
         # Accepted changes are stored as they come: no shuffle at ingest.  The
         # rebuild collapses ties and repeats with map-side partial aggregation.
-        accepted.withColumn(self.BUCKET, self._bucket()).write.mode("append").partitionBy(self.BUCKET).parquet(
-            self.changes_path
-        )
+        stored = accepted.withColumn(self.BUCKET, self._bucket()).write.mode("append").option("compression", COMPRESSION)
+        stored.partitionBy(self.BUCKET).parquet(self.changes_path)
         if self.log is not None and observation is not None:
             self.log.append_rows(q.observed_metrics(self.table, self.rules, observation.get), batch_id)
         # Buckets of this delivery (a superset when rules dropped rows): at
@@ -393,9 +397,12 @@ class HistorySink:
         else:
             rebuilt = hist.build_history(stored, self.keys, self.sequence, slices=self.slices)
         written = Observation(f"buckets_{uuid.uuid4().hex}")
+        # Rows of one time have much in common, so files in its order are small.
         (
             rebuilt.observe(written, F.collect_set(self.BUCKET).alias("buckets"))
+            .sortWithinPartitions(self.BUCKET, self.sequence)
             .write.mode("overwrite")
+            .option("compression", COMPRESSION)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.BUCKET)
             .parquet(self.history_path)
