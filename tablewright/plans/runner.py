@@ -41,7 +41,7 @@ from ..functions.registry import FunctionRegistry, default_registry
 from ..operators import history as hist
 from ..operators import quality as q
 from ..sources.landed import MAX_FILE_AGE
-from ..streaming.sinks import LOG_SCHEMA, AppendSink, HistorySink, QualityLog, SnapshotSink
+from ..streaming.sinks import COMPRESSION, LOG_SCHEMA, AppendSink, HistorySink, QualityLog, SnapshotSink
 from . import specs as S
 from .sql_text import fill_sql
 
@@ -591,7 +591,7 @@ class Pipeline:
         version = f"{self.table_path(name)}/v-{self.report.run_id}-{uuid.uuid4().hex[:8]}"
         observation = Observation(f"rules_{uuid.uuid4().hex}") if rules else None
         out = q.enforce(df, name, rules, observation)
-        out.write.mode("errorifexists").parquet(version)
+        out.write.mode("errorifexists").option("compression", COMPRESSION).parquet(version)
         if observation is not None:
             self.log.append_rows(q.observed_metrics(name, rules, observation.get))
         catalog.publish(

@@ -31,3 +31,9 @@ def test_history_files_are_in_order_of_time(spark, root):
         files.setdefault(row.file, []).append(row.ingesttime)
     assert sum(map(len, files.values())) == 100
     assert all(times == sorted(times) for times in files.values())
+
+
+def test_refreshed_tables_are_stored_compactly(spark, root):
+    p = Pipeline(spark, root).table("m", lambda context: context.spark.range(9))
+    p.run()
+    assert all(".zstd." in file for file in p.read("m").inputFiles())
