@@ -33,6 +33,12 @@ def test_history_files_are_in_order_of_time(spark, root):
     assert all(times == sorted(times) for times in files.values())
 
 
+def test_append_tables_are_stored_compactly(spark, root):
+    p = landed_pipeline(spark, root).add_append_only_table("a", "changes")
+    p.run()
+    assert all(".zstd." in file for file in p.read("a").inputFiles())
+
+
 def test_refreshed_tables_are_stored_compactly(spark, root):
     p = Pipeline(spark, root).table("m", lambda context: context.spark.range(9))
     p.run()
