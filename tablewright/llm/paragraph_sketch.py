@@ -126,6 +126,27 @@ def previous_ids(ids: DataFrame) -> DataFrame:
     return dealt.join(ends.select("part", before.alias("before")), "part").select("doc_id", F.coalesce(own, "before").alias("next_id"))
 
 
+def _third() -> Column:
+    return F.floor(F.char_length("text") / 3).cast("int")
+
+
+def beside_next(texts: DataFrame) -> DataFrame:
+    """``doc_id, text`` with a column ``next``: the ``digests`` of the next
+    document, in falling order of ``doc_id``, and its ``start``, as long as the
+    longest third of the id's texts.  NULL for rows without an id.
+
+    The texts are dealt by id once, for those that ask and those that answer.
+    """
+    known = texts.where("doc_id is not null")
+    thirds = known.groupBy("doc_id").agg(F.max(_third()).alias("chars"))
+    asked = previous_ids(thirds.select("doc_id")).join(thirds, "doc_id")
+    asked = asked.select(F.col("doc_id").alias("asks"), F.col("next_id").alias("doc_id"), "chars")
+    start = F.substring("text", F.lit(1), F.col("chars")).alias("start")
+    answers = known.join(asked, "doc_id").select("asks", F.struct(start, digests(F.col("text")).alias("digests")).alias("next"))
+    answers = answers.groupBy(F.col("asks").alias("doc_id")).agg(F.min("next").alias("next"))
+    return known.join(answers, "doc_id", "left").unionByName(texts.where("doc_id is null"), allowMissingColumns=True)
+
+
 def compare_versions(docs: DataFrame) -> DataFrame:
     """Fingerprint every text and an edited version of it.
 
@@ -140,22 +161,12 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     beginning, and each row is compared by itself.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    chars = F.char_length("text")
-    third = F.floor(chars / 3).cast("int")
-    thirds = texts.where("doc_id is not null").groupBy("doc_id").agg(F.max(third).alias("chars"))
-    asked = previous_ids(thirds.select("doc_id")).join(thirds, "doc_id")
-    asked = asked.select(F.col("doc_id").alias("asks"), F.col("next_id").alias("doc_id"), "chars")
-    answers = (
-        texts.join(asked, "doc_id")
-        .select("asks", F.struct(F.substring("text", F.lit(1), F.col("chars")).alias("start"), digests(F.col("text")).alias("digests")).alias("next"))
-        .groupBy("asks")
-        .agg(F.min("next").alias("next"))
-    )
+    chars, third = F.char_length("text"), _third()
     start = F.coalesce(F.substring("next.start", F.lit(1), third), F.lit(""))
     edited = F.concat(F.substring("text", F.lit(1), chars - third), start)
     none = F.array().cast("array<bigint>")
     versions = (
-        texts.join(answers, texts["doc_id"] == answers["asks"], "left")
+        beside_next(texts)
         .withColumn("edited", edited)
         .select(
             "doc_id",

@@ -1,6 +1,7 @@
 """Sharding, mixing, licences, vector search and version fingerprints."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,9 +9,10 @@ import numpy as np
 from tablewright.llm import topk
 from tablewright.llm.licences import scan_licences
 from tablewright.llm.mixing import mix_sources, mixed
-from tablewright.llm.paragraph_sketch import compare_versions, likeness
+from tablewright.llm.paragraph_sketch import beside_next, compare_versions, likeness
 from tablewright.llm.sharding import Ranges, shard_documents, shard_keys
 from tablewright.llm.topk import nearest
+from tablewright.session import new_storage_root
 from tests.llm.conftest import prose
 
 
@@ -221,3 +223,22 @@ def test_versions_of_documents(spark, odd_docs):
     odd = compare_versions(odd_docs).collect()
     assert len(odd) == odd_docs.count()
     assert len({r.fingerprint for r in odd if r.doc_id in (5, 6)}) == 1
+
+
+def test_texts_are_dealt_once_to_meet_the_next_document(spark):
+    docs = spark.createDataFrame([(n, prose(n)) for n in range(9)] + [(None, "x")], "doc_id long, text string")
+    docs.write.parquet(path := new_storage_root(spark, "test"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = beside_next(spark.read.parquet(path))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        starts = {r.doc_id: r.next and r.next.start for r in found.collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, text#\d+\]", plan)
+    thirds = {n: len(prose(n)) // 3 for n in range(9)}
+    assert starts == {None: None} | {n: prose((n - 1) % 9)[: thirds[n]] for n in range(9)}
