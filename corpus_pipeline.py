@@ -46,8 +46,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     document, and whether they decode to its very text."""
     tokens = byte_bpe.read_ranks(byte_bpe.default_ranks())
     text = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", "source", text.alias("text"), byte_bpe.encode(text, tokens).alias("ids"))
-    decoded = encoded.withColumn("decoded", byte_bpe.decode(F.col("ids"), tokens))
+    encoded = docs.select("doc_id", "source", text.alias("text"), byte_bpe.round_trip(text, tokens).alias("coded"))
+    decoded = encoded.select("doc_id", "source", "text", "coded.*")
     exact = F.col("decoded") == F.col("text").cast("binary")
     return decoded.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", exact.alias("exact"))
 

@@ -132,6 +132,11 @@ class Encoder:
         return ids
 
 
+def spelled(ids: np.ndarray | None, tokens: list[bytes]) -> bytes:
+    """The bytes that token ids stand for; NULL gives no bytes."""
+    return b"" if ids is None else b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
 def encode(text: Column, tokens: list[bytes]) -> Column:
     """The token ids of each text as ``array<int>``; NULL and empty texts have
     none.  Special tokens' names are ordinary text."""
@@ -154,8 +159,26 @@ def decode(ids: Column, tokens: list[bytes]) -> Column:
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             for start in range(0, len(batch), ROWS):
-                rows = batch[start : start + ROWS]
-                found = [b"" if x is None else b"".join(map(tokens.__getitem__, x.tolist())) for x in rows]
-                yield pd.Series(found, dtype=object)
+                yield pd.Series([spelled(found, tokens) for found in batch[start : start + ROWS]], dtype=object)
 
     return text(ids)
+
+
+def round_trip(text: Column, tokens: list[bytes]) -> Column:
+    """A struct of ``ids``, the text encoded as by :func:`encode`, and
+    ``decoded``, these ids decoded as by :func:`decode`.
+
+    One Python process of a task does both.  With two columns each task has a
+    process for either, which takes more memory.
+    """
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        to_ids = Encoder(model_bytes(tokens))
+        for texts in batches:
+            for start in range(0, len(texts), ROWS):
+                ids = [to_ids(text) for text in texts[start : start + ROWS]]
+                decoded = [spelled(found, tokens) for found in ids]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
+
+    return both(text)

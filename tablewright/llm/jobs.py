@@ -57,8 +57,8 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_digests(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of encoded texts."""
     tokens = byte_bpe.read_ranks(ranks or byte_bpe.default_ranks())
-    encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), tokens).alias("ids"))
-    return encoded.withColumn("decoded", byte_bpe.decode(F.col("ids"), tokens)).select(
+    encoded = docs.select("doc_id", byte_bpe.round_trip(F.col("text"), tokens).alias("coded"))
+    return encoded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

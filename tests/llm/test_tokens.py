@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 
+import corpus_pipeline
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -30,6 +31,17 @@ def test_ids_equal_the_library_and_decode_to_the_text():
         assert b"".join(tokens[i] for i in ids) == text.encode()
 
 
+def test_round_trip_takes_one_python_step(odd_docs):
+    tokens = byte_bpe.read_ranks(byte_bpe.default_ranks())
+    ids = byte_bpe.encode(F.col("text"), tokens)
+    apart = odd_docs.select("doc_id", ids.alias("ids")).withColumn("decoded", byte_bpe.decode(F.col("ids"), tokens))
+    once = odd_docs.select("doc_id", byte_bpe.round_trip(F.col("text"), tokens).alias("both")).select("doc_id", "both.*")
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, apart.collect()))
+    for coded in (bpe_digests(odd_docs), corpus_pipeline.encode(odd_docs.sparkSession, odd_docs.withColumn("source", F.lit("s")), "")):
+        plan = coded._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
 def test_digests_of_odd_documents(odd_docs):
     rows = odd_docs.select("doc_id", "text").collect()
     found = bpe_digests(odd_docs).collect()
