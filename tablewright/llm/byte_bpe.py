@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import Column
@@ -164,6 +165,17 @@ def decode(ids: Column, tokens: list[bytes]) -> Column:
     return text(ids)
 
 
+def coded(texts: pa.Array, to_ids: Encoder, tokens: list[bytes]) -> Iterator[pa.Array]:
+    """Structs of ``ids`` and ``decoded`` for an Arrow batch of texts, ROWS at a
+    time.  Only so many texts are ever Python strings, which a batch of long
+    texts would have no room for."""
+    for start in range(0, len(texts), ROWS):
+        ids = [to_ids(text) for text in texts.slice(start, ROWS).to_pylist()]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        decoded = pa.array([spelled(found, tokens) for found in ids], pa.binary())
+        yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, np.concatenate(ids)), decoded], ["ids", "decoded"])
+
+
 def round_trip(text: Column, tokens: list[bytes]) -> Column:
     """A struct of ``ids``, the text encoded as by :func:`encode`, and
     ``decoded``, these ids decoded as by :func:`decode`.
@@ -172,13 +184,10 @@ def round_trip(text: Column, tokens: list[bytes]) -> Column:
     process for either, which takes more memory.
     """
 
-    @F.pandas_udf("ids array<int>, decoded binary")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         to_ids = Encoder(model_bytes(tokens))
         for texts in batches:
-            for start in range(0, len(texts), ROWS):
-                ids = [to_ids(text) for text in texts[start : start + ROWS]]
-                decoded = [spelled(found, tokens) for found in ids]
-                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
+            yield from coded(texts, to_ids, tokens)
 
     return both(text)

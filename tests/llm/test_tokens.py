@@ -3,8 +3,10 @@
 import hashlib
 import itertools
 import random
+import tracemalloc
 
 import corpus_pipeline
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -42,6 +44,20 @@ def test_round_trip_takes_one_python_step(odd_docs):
         assert plan.count("ArrowEvalPython") == 1
 
 
+def test_few_texts_of_a_batch_are_strings_at_a_time():
+    tokens = byte_bpe.read_ranks(byte_bpe.default_ranks())
+    to_ids = byte_bpe.Encoder(byte_bpe.model_bytes(tokens))
+    texts = pa.array(["some words " * 500] * 10 * byte_bpe.ROWS)
+    tracemalloc.start()
+    try:
+        sizes = [len(part) for part in byte_bpe.coded(texts, to_ids, tokens)]
+        _, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sizes == [byte_bpe.ROWS] * 10
+    assert most < texts.nbytes
+
+
 def test_digests_of_odd_documents(odd_docs):
     rows = odd_docs.select("doc_id", "text").collect()
     found = bpe_digests(odd_docs).collect()
