daily_incremental_runs: settle ties and link versions in one window

Symptom: Each delivery sorts and regroups all stored changes of a history to drop ties, and then walks them again to find each version's end.
Evidence: Over 5.4 million changes in seven deliveries, the stage that builds the last history took 53.0 s of CPU, more than any other. It ran two sort-based aggregates before its window.
Fix: Keys without very many changes now need one window: rows that tie lie side by side, and only the greatest one is followed by another time. Very frequent keys are still grouped before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3858 -> 2778 s, shuffle 12.77 -> 12.77 GB, spill 0.00 -> 0.00 GB, read 21.80 -> 20.81 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 18133 -> 12452 s, shuffle 76.52 -> 76.52 GB, spill 0.00 -> 0.00 GB, read 132.14 -> 125.41 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3177 -> 2502 s, shuffle 10.69 -> 10.69 GB, spill 0.00 -> 0.00 GB, read 22.36 -> 21.32 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -215,8 +215,12 @@ def build_history(
         if not heavy.isEmpty():
             marked = _mark_heavy(checked, keys, heavy)
             light, checked = marked.where(~F.col("_heavy")).drop("_heavy"), marked.where("_heavy").drop("_heavy")
-        versions = collapse_versions(light.repartition(*keys), keys, sequence)
-        parts.append(versions.withColumn(VALID_TO, F.lead(sequence).over(Window.partitionBy(*keys).orderBy(sequence))))
+        # Ties lie side by side in this order, the greatest last: only its next
+        # row has another sequence.
+        others = [c for c in changes.columns if c not in keys and c != sequence]
+        ordered = Window.partitionBy(*keys).orderBy(sequence, *others)
+        led = light.repartition(*keys).withColumn(VALID_TO, F.lead(sequence).over(ordered))
+        parts.append(led.where(F.col(VALID_TO).isNull() | (F.col(VALID_TO) > F.col(sequence))))
     if heavy is None or not heavy.isEmpty():
         versions = collapse_versions(checked, keys, sequence)
         parts.append(with_next(versions, keys, sequence, VALID_TO, slices=slices, heavy_rows=0))

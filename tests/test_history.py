@@ -88,6 +88,15 @@ def test_ties_keep_the_greatest_row_with_nulls_lowest(spark):
     assert out == [(1, 100, 5, "b", 100, 200), (1, 200, 1, "a", 200, None)]
 
 
+def test_heavy_and_light_keys_settle_ties_alike(spark):
+    schema = "value INT, id INT, note STRING, ingesttime INT, at TIMESTAMP"
+    rows = [(v, k, n, s, None) for v in (None, 3, 1) for k in (None, 1) for n in ("", None, "b") for s in (20, 10)]
+    df = spark.createDataFrame([*rows, *rows[::-1], (None, 2, None, 5, None), (None, 2, None, 5, None)], schema)
+    light, heavy = (sorted(map(tuple, hist.build_history(df, heavy_rows=n).collect()), key=str) for n in (10**6, 0))
+    assert light == heavy
+    assert len(light) == 5 and {r[:3] for r in light} == {(3, None, "b"), (3, 1, "b"), (None, 2, None)}
+
+
 def naive_lead(df, keys, order):
     w = Window.partitionBy(*keys).orderBy(order)
     return df.withColumn("nxt", F.lead(order).over(w))

@@ -21,6 +21,12 @@ def test_changes_are_dealt_once(spark, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
 
 
+def test_ties_are_settled_where_versions_are_linked(spark, capsys):
+    build_history(spark.createDataFrame([(1, "a", 5), (1, "b", 5)], SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Aggregate" not in plan
+
+
 def test_history_files_are_in_order_of_time(spark, root):
     p = landed_pipeline(spark, root)
     p.add({"parent_template": "upsert", "target_table_name": "h", "source_table_name": "changes", "buckets": 1})
