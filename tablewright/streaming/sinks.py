@@ -358,18 +358,20 @@ class HistorySink:
 
     def process(self, df: DataFrame, batch_id: int) -> None:
         null_seq = F.lit(f"history table '{self.table}': sequence column '{self.sequence}' is NULL")
+        # Buckets of this delivery (a superset when rules drop rows): at most
+        # ``buckets`` integers, taken on the scan that feeds the write.
+        delivered = Observation(f"delivered_{uuid.uuid4().hex}")
+        dealt = df.withColumn(self.BUCKET, self._bucket()).observe(delivered, F.collect_set(self.BUCKET).alias("buckets"))
         observation = Observation(f"rules_{uuid.uuid4().hex}") if self.rules else None
-        kept = q.enforce(df, self.table, self.rules, observation)  # a drop rule may remove NULL sequences
+        kept = q.enforce(dealt, self.table, self.rules, observation)  # a drop rule may remove NULL sequences
         accepted = kept.where(F.when(F.col(self.sequence).isNull(), F.raise_error(null_seq)).otherwise(F.lit(True)))
         # Accepted changes are stored as they come: no shuffle at ingest.  The
-        # rebuild collapses ties and repeats with map-side partial aggregation.
-        stored = accepted.withColumn(self.BUCKET, self._bucket()).write.mode("append").option("compression", COMPRESSION)
+        # rebuild collapses ties and repeats.
+        stored = accepted.write.mode("append").option("compression", COMPRESSION)
         stored.partitionBy(self.BUCKET).parquet(self.changes_path)
         if self.log is not None and observation is not None:
             self.log.append_rows(q.observed_metrics(self.table, self.rules, observation.get), batch_id)
-        # Buckets of this delivery (a superset when rules dropped rows): at
-        # most ``buckets`` integers, from a rescan of the key columns only.
-        touched = [r[0] for r in df.select(self._bucket().alias("b")).distinct().collect()]
+        touched = delivered.get["buckets"]
         if not touched:
             return
         if self.TRUNCATES in touched:

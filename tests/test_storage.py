@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from tablewright import Pipeline
 from tablewright.operators.history import build_history
+from tablewright.operators.quality import RuleSet
 from tablewright.sources.landed import stream_deliveries
+from tablewright.streaming.sinks import HistorySink
 
 SCHEMA = "id INT, name STRING, ingesttime INT"
 
@@ -39,6 +41,21 @@ def test_history_files_are_in_order_of_time(spark, root):
     assert all(times == sorted(times) for times in files.values())
 
 
+def test_a_delivery_is_read_once(spark, root):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(key):
+        seen.add(1)
+        return key
+
+    rows = spark.createDataFrame([(n % 7, f"n{n}", n) for n in range(100)], SCHEMA)
+    sink = HistorySink(spark, "h", root, "", RuleSet(drop={"late": "ingesttime >= 10"}), None, buckets=4)
+    sink.prepare(rows.schema)
+    sink.process(rows.withColumn("id", F.udf(count, "int")("id")), 0)
+    assert seen.value == 100
+    assert spark.read.parquet(sink.history_path).count() == 90
+
+
 def test_append_tables_are_stored_compactly(spark, root):
     p = landed_pipeline(spark, root).add_append_only_table("a", "changes")
     p.run()
